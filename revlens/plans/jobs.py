@@ -9,8 +9,11 @@ does under a fresh folder in the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.operators import outliers, prepare, rankings, ratings, temporal, text
+from revlens.operators import enrich, outliers, prepare, rankings, ratings, temporal, text
+from revlens.schema import NAME_RECORDS
+from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
 
 
@@ -169,3 +172,40 @@ def rating_consensus_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded mean and count per product, without writing anything."""
     return rankings.product_scores(_reviews(spark, data_dir))
+
+
+def _names_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "name_cache"), read_table(spark, data_dir, "lookup_responses")
+
+
+def parse_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.parse_lookup_responses(read_table(spark, data_dir, "lookup_responses"))
+
+
+def merge_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged name store, written to a new store folder and read back."""
+    store, responses = _names_inputs(spark, data_dir)
+    path = fresh_dir(spark, "name-store")
+    enrich.merge_lookups(store, responses).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(NAME_RECORDS).parquet(path)
+
+
+def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.pending_lookups(_reviews(spark, data_dir), read_table(spark, data_dir, "name_cache"))
+
+
+def with_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, responses = _names_inputs(spark, data_dir)
+    names = enrich.merge_lookups(store, responses)
+    ranked = rankings.top_reviewed(_reviews(spark, data_dir))
+    return enrich.with_product_names(ranked, names, order=[F.desc("review_count"), F.asc("asin")])
+
+
+def named_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, responses = _names_inputs(spark, data_dir)
+    return enrich.named_leaderboards(_reviews(spark, data_dir), enrich.merge_lookups(store, responses))
+
+
+def lookup_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, responses = _names_inputs(spark, data_dir)
+    return enrich.lookup_status_summary(store, responses)
