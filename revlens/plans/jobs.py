@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import enrich, outliers, prepare, rankings, ratings, temporal, text
+from revlens.operators import (
+    cards,
+    curate,
+    enrich,
+    outliers,
+    platforms,
+    prepare,
+    quality,
+    rankings,
+    ratings,
+    temporal,
+    text,
+)
+from revlens.plans import curation
 from revlens.schema import NAME_RECORDS
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
@@ -209,3 +222,26 @@ def named_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store, responses = _names_inputs(spark, data_dir)
     return enrich.lookup_status_summary(store, responses)
+
+
+def platform_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return platforms.platform_statistics(_reviews(spark, data_dir), read_table(spark, data_dir, "product_meta"))
+
+
+def platform_yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return platforms.platform_yearly_activity(
+        _reviews(spark, data_dir), read_table(spark, data_dir, "product_meta")
+    )
+
+
+def product_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cards.product_report_card(_reviews(spark, data_dir))
+
+
+def review_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.review_quality_profile(_reviews(spark, data_dir))
+
+
+def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews merged into a new curated table; returns the published version."""
+    return curation.upsert_curated_reviews(spark, _reviews(spark, data_dir), fresh_dir(spark, "curated-reviews"))
