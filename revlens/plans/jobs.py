@@ -25,6 +25,7 @@ from revlens.operators import (
     text,
 )
 from revlens.plans import curation
+from revlens.plans import ingest as ingest_plan
 from revlens.schema import NAME_RECORDS
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
@@ -245,3 +246,21 @@ def review_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviews merged into a new curated table; returns the published version."""
     return curation.upsert_curated_reviews(spark, _reviews(spark, data_dir), fresh_dir(spark, "curated-reviews"))
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> ingest_plan.IngestTables:
+    lines = read_table(spark, data_dir, "review_lines")
+    return ingest_plan.ingest_review_lines(spark, lines, fresh_dir(spark, "ingest"))
+
+
+def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines ingested into a new curated area; returns the review rows."""
+    return _ingested(spark, data_dir).reviews(spark)
+
+
+def review_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingested(spark, data_dir).quarantine(spark)
+
+
+def review_lines_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingested(spark, data_dir).audit(spark)
