@@ -170,3 +170,5 @@ SELECT reviewerID, count(*) AS review_count, count(DISTINCT asin) AS distinct_pr
        min(to_timestamp(unixReviewTime)) AS first_review, max(to_timestamp(unixReviewTime)) AS last_review
 FROM {RATED} WHERE reviewerID IS NOT NULL GROUP BY reviewerID
 """
+
+TOP_RATED_SLICE_SQL = TOP_RATED_SQL.replace("LIMIT 1000", "LIMIT 100")

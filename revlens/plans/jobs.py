@@ -26,6 +26,7 @@ from revlens.operators import (
 )
 from revlens.plans import curation
 from revlens.plans import ingest as ingest_plan
+from revlens.plans import publish
 from revlens.schema import NAME_RECORDS
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
@@ -264,3 +265,18 @@ def review_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_lines_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir).audit(spark)
+
+
+def publish_report_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen standard reports written under a new run folder; one row per report."""
+    return publish.publish_report_set(spark, _reviews(spark, data_dir), fresh_dir(spark, "reports"))
+
+
+def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's unrounded mean and count, written as the results report and read back."""
+    return publish.write_results(spark, _reviews(spark, data_dir), fresh_dir(spark, "results"))
+
+
+def stored_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated ranking written as a report, then its first 100 rows served from the file."""
+    return publish.stored_report_slice(spark, _reviews(spark, data_dir), fresh_dir(spark, "slice"))

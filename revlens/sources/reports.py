@@ -39,7 +39,7 @@ def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_report(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | str,
     order: Sequence[Column] | None = None,
     limit: int | None = None,
 ) -> DataFrame:
