@@ -10,10 +10,11 @@ only after all reports have committed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import outliers, rankings, ratings, temporal, text
@@ -161,8 +162,22 @@ BY_NAME = {rep.name: rep for rep in (*REPORTS, RESULTS)}
 REPORT_COLUMNS = ["asin", "reviewerID", "overall", "unixReviewTime", "verified", "vote", "reviewText"]
 
 
-def _count_stored(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).csv(path).count()
+def _write_counted(df: DataFrame, path: str, single_file: bool) -> int:
+    """Writes a report and returns its row count, observed during the write
+    itself rather than by reading the files again."""
+    seen = Observation()
+    write_report(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, single_file)
+    return int(seen.get["rows"])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input read as fewer partitions than the cluster has cores.
+
+    Large inputs arrive in many splits and are left alone; a small file that
+    Spark reads as one split would otherwise run every text step in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def publish_report_set(
@@ -170,17 +185,23 @@ def publish_report_set(
     reviews: DataFrame,
     run_root: str,
     reports: tuple[Report, ...] = REPORTS,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Writes each report to ``run_root/<name>`` and returns one row per report
-    (``report_name``, ``row_count``), read from the run's published marker."""
-    prepared = rated_reviews(reviews).select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    (``report_name``, ``row_count``), read from the run's published marker.
+
+    Reports are submitted ``concurrency`` at a time: most are small jobs over
+    the persisted input, and running several keeps every core busy.
+    """
+    prepared = spread(rated_reviews(reviews).select(*REPORT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     summary = rankings.product_summary(prepared).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = []
-        for rep in reports:
+        def one(rep: Report) -> tuple[str, int]:
             path = f"{run_root}/{rep.name}"
-            write_report(rep.build(prepared, summary), path, single_file=rep.bounded)
-            counts.append((rep.name, _count_stored(spark, path)))
+            return rep.name, _write_counted(rep.build(prepared, summary), path, rep.bounded)
+
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            counts = list(pool.map(one, reports))
         mark_published(spark, run_root, counts)
     finally:
         summary.unpersist()
@@ -193,8 +214,8 @@ def write_results(spark: SparkSession, reviews: DataFrame, run_root: str) -> Dat
     ``results`` report (sorted, in as many parts as the data needs)."""
     rep = RESULTS
     path = f"{run_root}/{rep.name}"
-    write_report(rep.build(reviews, rankings.product_summary(reviews)), path, single_file=False)
-    mark_published(spark, run_root, [(rep.name, _count_stored(spark, path))])
+    rows = _write_counted(rep.build(reviews, rankings.product_summary(reviews)), path, single_file=False)
+    mark_published(spark, run_root, [(rep.name, rows)])
     return load_report(spark, run_root, rep.name)
 
 
@@ -213,6 +234,6 @@ def stored_report_slice(
     rankings.check_limit(limit)
     rep = BY_NAME[name]
     path = f"{run_root}/{rep.name}"
-    write_report(rep.build(reviews, rankings.product_summary(reviews)), path, single_file=rep.bounded)
-    mark_published(spark, run_root, [(rep.name, _count_stored(spark, path))])
+    rows = _write_counted(rep.build(reviews, rankings.product_summary(reviews)), path, rep.bounded)
+    mark_published(spark, run_root, [(rep.name, rows)])
     return load_report(spark, run_root, name, limit)
