@@ -27,9 +27,11 @@ from revlens.operators import (
 from revlens.plans import curation
 from revlens.plans import ingest as ingest_plan
 from revlens.plans import publish
-from revlens.schema import NAME_RECORDS
+from revlens.schema import NAME_RECORDS, TABLES
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
+from revlens.streaming import aggregates, names, sources
+from revlens.streaming import ingest as stream_ingest
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,3 +282,51 @@ def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-rated ranking written as a report, then its first 100 rows served from the file."""
     return publish.stored_report_slice(spark, _reviews(spark, data_dir), fresh_dir(spark, "slice"))
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return sources.stream_files(spark, TABLES[name], data_dir, f"{name}.parquet")
+
+
+def streaming_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product scores kept by a streaming aggregation over landing reviews."""
+    root = fresh_dir(spark, "stream-scores")
+    aggregates.run_product_scores(_stream(spark, data_dir, "reviews"), f"{root}/store", f"{root}/_checkpoint")
+    return aggregates.product_scores_view(spark, f"{root}/store")
+
+
+def streaming_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-ratings")
+    aggregates.run_rating_distribution(
+        _stream(spark, data_dir, "reviews"), f"{root}/store", f"{root}/_checkpoint"
+    )
+    return aggregates.rating_distribution_view(spark, f"{root}/store")
+
+
+def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-days")
+    aggregates.run_daily_activity(
+        _stream(spark, data_dir, "reviews"), f"{root}/store", f"{root}/late", f"{root}/_checkpoint"
+    )
+    return aggregates.daily_activity_view(spark, f"{root}/store")
+
+
+def incremental_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines ingested by a file stream; returns the curated review rows."""
+    tables, _ = stream_ingest.run_incremental_ingest(
+        _stream(spark, data_dir, "review_lines"), fresh_dir(spark, "stream-ingest")
+    )
+    return tables.reviews(spark)
+
+
+def streaming_name_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name store kept current while service responses stream in."""
+    root = fresh_dir(spark, "stream-names")
+    names.run_name_store(
+        spark,
+        read_table(spark, data_dir, "name_cache"),
+        _stream(spark, data_dir, "lookup_responses"),
+        f"{root}/store",
+        f"{root}/_checkpoint",
+    )
+    return names.name_store_view(spark, f"{root}/store")

@@ -61,6 +61,22 @@ class VersionedStore:
             raise
         return (rows[0]["version"], rows[0]["path"]) if rows else None
 
+    def path_of(self, spark: SparkSession, version: int) -> str | None:
+        """Folder of a published ``version``, or None if it was never published."""
+        try:
+            rows = (
+                self.versions(spark)
+                .where(F.col("version") == version)
+                .orderBy(F.desc("published_at"))
+                .limit(1)
+                .collect()
+            )
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return rows[0]["path"] if rows else None
+
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """The newest version; an error if nothing was published yet."""
         latest = self.latest(spark)
