@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import (
     cards,
+    classifier,
     curate,
     enrich,
     outliers,
@@ -26,7 +27,7 @@ from revlens.operators import (
 )
 from revlens.plans import curation
 from revlens.plans import ingest as ingest_plan
-from revlens.plans import publish
+from revlens.plans import publish, refresh
 from revlens.schema import NAME_RECORDS, TABLES
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
@@ -330,3 +331,18 @@ def streaming_name_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame
         f"{root}/_checkpoint",
     )
     return names.name_store_view(spark, f"{root}/store")
+
+
+def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A text sentiment model learned from the ratings; every review with text, scored."""
+    return classifier.sentiment_classifier(_reviews(spark, data_dir))
+
+
+def product_name_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name store seeded from the cached records, refreshed with the
+    landed responses; returns the newly published version."""
+    root = fresh_dir(spark, "name-refresh")
+    store, responses = _names_inputs(spark, data_dir)
+    refresh.seed_name_store(spark, store, f"{root}/store")
+    run = refresh.refresh_product_names(spark, _reviews(spark, data_dir), responses, f"{root}/store", f"{root}/runs")
+    return spark.read.schema(NAME_RECORDS).parquet(run.store_path)
