@@ -52,8 +52,8 @@ def _shape(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def _type_ok(v: Column, name: str, kind: str) -> Column:
-    shape = _shape(v, name)
+def _type_ok(shape: Column, kind: str, doc: Column, name: str) -> Column:
+    """Whether a field whose JSON type is ``shape`` may appear in a valid line."""
     absent = shape.isNull() | (shape == "VOID")
     if kind == "string":
         ok = shape == "STRING"
@@ -62,51 +62,62 @@ def _type_ok(v: Column, name: str, kind: str) -> Column:
     elif kind == "integer":
         ok = shape.isin(*_INTEGER)
     elif kind == "number":
-        ok = F.lit(False)
-        for p in _NUMBER_PREFIXES:
-            ok = ok | shape.startswith(p)
+        ok = F.regexp_like(shape, F.lit("^(" + "|".join(_NUMBER_PREFIXES) + ")"))
     elif kind == "integer array":
-        element_ok = F.lit(False)
-        for t in (*_INTEGER, "VOID"):
-            element_ok = element_ok | (shape == f"ARRAY<{t}>")
-        values = F.variant_get(v, f"$.{name}", "array<variant>")
-        no_nulls = ~F.exists(values, lambda x: F.is_variant_null(x))
-        ok = element_ok & no_nulls
+        ok = shape.isin(*[f"ARRAY<{t}>" for t in (*_INTEGER, "VOID")])
+        values = F.variant_get(doc, f"$.{name}", "array<bigint>")
+        ok = ok & (F.size(F.array_compact(values)) == F.size(values))
     else:
         raise ValueError(kind)
     return absent | ok
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``kind`` (blank, valid or invalid), ``reason`` for invalid lines,
-    the parsed ``doc`` and the line's ``digest`` to each landed line.
+    """Adds ``kind`` (blank, valid or invalid), ``reason`` for invalid lines
+    and the parsed ``doc`` to each landed line.
 
     Blank: empty or only ASCII whitespace. One leading U+FEFF is ignored.
     Valid: one JSON object whose known fields, when present and not null,
     have the declared JSON types; unknown fields are ignored.
+
+    Each step is its own projection over named columns, so every check is
+    evaluated once per line rather than repeated inside later expressions.
     """
     value = F.col("value")
-    blank = value.rlike(f"^[{ASCII_SPACE}]*$")
-    doc = F.try_parse_json(F.regexp_replace(value, "^﻿", ""))
-    is_object = F.schema_of_variant(doc).startswith("OBJECT<")
-    bad_field = F.lit(None).cast("string")
-    for name, _, kind in reversed(FIELDS):
-        bad_field = F.when(~_type_ok(doc, name, kind), F.lit(f"wrong type: {name}")).otherwise(bad_field)
-    reason = (
-        F.when(blank, F.lit(None))
-        .when(doc.isNull(), F.lit("not valid JSON"))
-        .when(~is_object, F.lit("not a JSON object"))
-        .otherwise(bad_field)
+    parsed = lines.select(
+        "file_name",
+        "line_no",
+        "value",
+        value.rlike(f"^[{ASCII_SPACE}]*$").alias("blank"),
+        F.try_parse_json(F.regexp_replace(value, "^\ufeff", "")).alias("doc"),
+    )
+    doc = F.col("doc")
+    shaped = parsed.select(
+        "*",
+        F.schema_of_variant(doc).startswith("OBJECT<").alias("is_object"),
+        *[_shape(doc, name).alias(f"shape_{name}") for name, _, _ in FIELDS],
     )
-    kind = F.when(blank, BLANK).when(reason.isNull(), VALID).otherwise(INVALID)
-    return lines.select("file_name", "line_no", "value", doc.alias("doc")).select(
+    checked = shaped.select(
         "file_name",
         "line_no",
         "value",
+        "blank",
         "doc",
-        kind.alias("kind"),
-        reason.alias("reason"),
+        "is_object",
+        *[_type_ok(F.col(f"shape_{name}"), kind, doc, name).alias(f"ok_{name}") for name, _, kind in FIELDS],
+    )
+    bad_field = F.lit(None).cast("string")
+    for name, _, _ in reversed(FIELDS):
+        bad_field = F.when(~F.col(f"ok_{name}"), F.lit(f"wrong type: {name}")).otherwise(bad_field)
+    reason = (
+        F.when(F.col("blank"), F.lit(None))
+        .when(doc.isNull(), F.lit("not valid JSON"))
+        .when(~F.col("is_object"), F.lit("not a JSON object"))
+        .otherwise(bad_field)
     )
+    with_reason = checked.select("file_name", "line_no", "value", "doc", "blank", reason.alias("reason"))
+    kind = F.when(F.col("blank"), BLANK).when(F.col("reason").isNull(), VALID).otherwise(INVALID)
+    return with_reason.select("file_name", "line_no", "value", "doc", kind.alias("kind"), "reason")
 
 
 def typed_fields(doc: Column) -> dict[str, Column]:
