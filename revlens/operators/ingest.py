@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import ASCII_SPACE
+from revlens.operators.layout import spread
 
 BLANK, VALID, INVALID = "blank", "valid", "invalid"
 
@@ -84,7 +85,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     evaluated once per line rather than repeated inside later expressions.
     """
     value = F.col("value")
-    parsed = lines.select(
+    parsed = spread(lines).select(
         "file_name",
         "line_no",
         "value",

@@ -1,0 +1,19 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input read as fewer partitions than the cluster has cores.
+
+    Large inputs arrive in many splits and are returned unchanged; a small
+    file that Spark reads as one or two splits would otherwise run every
+    CPU-heavy step (tokenizing, JSON parsing) in one or two tasks. Streams
+    are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -8,7 +8,7 @@ back to the individual reviews with a skew-aware join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import HOT_ROWS, join_weighted
@@ -102,58 +102,55 @@ def rating_consensus_trimmed(reviews: DataFrame, threshold: float = 2.0) -> Data
     ``threshold`` stars (rounded gap) from the current mean, until a pass
     drops nothing or would drop every remaining review.
 
-    The passes run on the per-(product, rating) histogram, never on single
-    reviews, and each pass is checkpointed to cut the lineage.
+    The passes run on the per-(product, rating value) histogram, never on
+    single reviews, and each pass is checkpointed to cut the lineage. Every
+    pass drops at least one rating value of a product, so the number of
+    passes is bounded by the number of distinct rating values.
     """
-    hist = rating_values(reviews).withColumns({"kept": F.lit(True), "done": F.lit(False)})
-    passes = hist.select("asin").distinct().withColumn("iterations", F.lit(0))
-    hist = checkpoint(hist)
-    passes = checkpoint(passes)
+    hist = checkpoint(
+        rating_values(reviews).withColumns(
+            {"kept": F.lit(True), "done": F.lit(False), "iterations": F.lit(0)}
+        )
+    )
+    product = Window.partitionBy("asin")
     while True:
         kept = F.col("kept")
-        means = hist.where(kept).groupBy("asin").agg(
-            (F.sum(F.col("overall") * F.col("rows")) / F.sum("rows")).alias("m"),
-            F.sum("rows").alias("kept_rows"),
-        )
-        marked = hist.join(means, "asin").withColumn(
+        # A product has only as many rows here as it has distinct rating
+        # values, so these per-product windows stay small however many
+        # reviews the product has.
+        kept_rows = F.sum(F.when(kept, F.col("rows"))).over(product)
+        mean = F.sum(F.when(kept, F.col("overall") * F.col("rows"))).over(product) / kept_rows
+        marked = hist.withColumns({"kept_rows": kept_rows, "m": mean}).withColumn(
             "drop", kept & ~F.col("done") & (F.abs(F.round(F.col("overall") - F.col("m"), 2)) > threshold)
         )
-        per_product = marked.groupBy("asin").agg(
-            F.sum(F.when(F.col("drop"), F.col("rows")).otherwise(0)).alias("dropped"),
-            F.first("kept_rows").alias("kept_rows"),
-        )
-        moving = per_product.where((F.col("dropped") > 0) & (F.col("dropped") < F.col("kept_rows")))
-        moving = checkpoint(moving.select("asin", F.lit(True).alias("moves")))
-        if moving.isEmpty():
-            break
-        step = marked.join(moving, "asin", "left")
-        moves = F.coalesce(F.col("moves"), F.lit(False))
+        dropped = F.sum(F.when(F.col("drop"), F.col("rows")).otherwise(0)).over(product)
+        moves = (dropped > 0) & (dropped < F.col("kept_rows"))
+        step = marked.withColumn("moves", moves)
         hist = checkpoint(
             step.select(
                 "asin",
                 "overall",
                 "rows",
-                (kept & ~(F.col("drop") & moves)).alias("kept"),
-                (F.col("done") | ~moves).alias("done"),
-            )
-        )
-        passes = checkpoint(
-            passes.join(moving, "asin", "left").select(
-                "asin", (F.col("iterations") + F.when(F.col("moves"), 1).otherwise(0)).alias("iterations")
+                (kept & ~(F.col("drop") & F.col("moves"))).alias("kept"),
+                (F.col("done") | ~F.col("moves")).alias("done"),
+                (F.col("iterations") + F.col("moves").cast("int")).alias("iterations"),
+                "moves",
             )
         )
+        if hist.where("moves").isEmpty():
+            break
+        hist = hist.drop("moves")
     final = hist.groupBy("asin").agg(
         F.sum("rows").alias("review_count"),
         F.sum(F.when(F.col("kept"), F.col("rows")).otherwise(0)).alias("kept_reviews"),
+        F.max("iterations").cast("int").alias("iterations"),
         F.round(
             F.sum(F.when(F.col("kept"), F.col("overall") * F.col("rows")))
             / F.sum(F.when(F.col("kept"), F.col("rows"))),
             2,
         ).alias("trimmed_avg"),
     )
-    return final.join(passes, "asin").select(
-        "asin", "review_count", "kept_reviews", F.col("iterations").cast("int"), "trimmed_avg"
-    )
+    return final.select("asin", "review_count", "kept_reviews", "iterations", "trimmed_avg")
 
 
 _MEANS = f"(SELECT asin, avg(overall) AS game_avg_rating FROM {RATED} GROUP BY asin)"

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import outliers, rankings, ratings, temporal, text
+from revlens.operators.layout import spread
 from revlens.operators.prepare import rated_reviews
 from revlens.sources.reports import mark_published, published_reports, read_report, write_report
 
@@ -170,16 +171,6 @@ def _write_counted(df: DataFrame, path: str, single_file: bool) -> int:
     return int(seen.get["rows"])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads an input read as fewer partitions than the cluster has cores.
-
-    Large inputs arrive in many splits and are left alone; a small file that
-    Spark reads as one split would otherwise run every text step in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def publish_report_set(
     spark: SparkSession,
     reviews: DataFrame,
