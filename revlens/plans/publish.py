@@ -176,7 +176,7 @@ def publish_report_set(
     reviews: DataFrame,
     run_root: str,
     reports: tuple[Report, ...] = REPORTS,
-    concurrency: int = 4,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Writes each report to ``run_root/<name>`` and returns one row per report
     (``report_name``, ``row_count``), read from the run's published marker.
