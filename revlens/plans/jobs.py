@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import (
+    bias,
     cards,
     classifier,
     curate,
@@ -346,3 +347,13 @@ def product_name_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.seed_name_store(spark, store, f"{root}/store")
     run = refresh.refresh_product_names(spark, _reviews(spark, data_dir), responses, f"{root}/store", f"{root}/runs")
     return spark.read.schema(NAME_RECORDS).parquet(run.store_path)
+
+
+def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer, how far their ratings sit above or below the products' means."""
+    return bias.reviewer_rating_bias(_reviews(spark, data_dir))
+
+
+def verified_rating_gap_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, verified against unverified mean rating."""
+    return bias.verified_rating_gap_by_product(_reviews(spark, data_dir))

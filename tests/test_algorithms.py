@@ -126,3 +126,13 @@ def test_rating_shape_matches_pandas(spark, odd):
     assert got["median_rating"] == x.median()
     assert math.isclose(got["skewness"], ((x - x.mean()) ** 3).mean() / m2**1.5, rel_tol=1e-9)
     assert math.isclose(got["kurtosis"], ((x - x.mean()) ** 4).mean() / m2**2 - 3, rel_tol=1e-9)
+
+
+def test_reviewer_bias_hot_path_agrees(spark, sf001):
+    from revlens.operators import bias
+
+    reviews = read_table(spark, sf001, "reviews")
+    same_rows(
+        bias.reviewer_rating_bias(reviews, hot_rows=1).collect(),
+        bias.reviewer_rating_bias(reviews).collect(),
+    )
