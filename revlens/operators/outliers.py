@@ -27,9 +27,10 @@ def product_means(reviews: DataFrame) -> DataFrame:
     return rated_reviews(reviews).groupBy("asin").agg(F.avg("overall").alias("game_avg_rating"))
 
 
-def _mean_gaps(reviews: DataFrame, threshold: float) -> DataFrame:
+def _mean_gaps(reviews: DataFrame, threshold: float, means: DataFrame | None = None) -> DataFrame:
     """Flagged (product, rating) pairs with the unrounded mean and rounded gap."""
-    pairs = rating_values(reviews).join(product_means(reviews), "asin")
+    means = means if means is not None else product_means(reviews)
+    pairs = rating_values(reviews).join(means.select("asin", "game_avg_rating"), "asin")
     gap = pairs.withColumn("diff_from_avg", F.round(F.col("overall") - F.col("game_avg_rating"), 2))
     return gap.where(F.abs("diff_from_avg") > threshold)
 
@@ -45,16 +46,18 @@ def rating_outliers(
     limit: int | None = 1000,
     by: str = "signed",
     hot_rows: int = HOT_ROWS,
+    means: DataFrame | None = None,
 ) -> DataFrame:
     """Reviews more than ``threshold`` stars (rounded to 2 places) from their
     product's mean, the review itself included in the mean.
 
     ``by='signed'`` ranks by the signed gap, highest first; ``by='absolute'``
     ranks by its size and adds ``abs_diff``. Ties go by product, reviewer
-    (NULL last) and rating. ``limit=None`` returns every outlier.
+    (NULL last) and rating. ``limit=None`` returns every outlier. ``means``
+    may carry precomputed per-product means (``asin``, ``game_avg_rating``).
     """
     check_limit(limit)
-    out = _attach(reviews, _mean_gaps(reviews, threshold), hot_rows)
+    out = _attach(reviews, _mean_gaps(reviews, threshold, means), hot_rows)
     tail = [F.asc("asin"), F.asc_nulls_last("reviewerID"), F.asc("overall")]
     if by == "signed":
         cols = ["asin", "overall", "game_avg_rating", "diff_from_avg", "reviewerID"]

@@ -1,8 +1,9 @@
 """The batch report job: the fifteen standard reports from one scan.
 
 The reviews are read once with a declared schema, reduced to the columns
-the reports use and persisted; one per-product summary is shared by the
-product rankings. Every report is written as a headed CSV folder into a
+the reports use and persisted. One per-product summary feeds the product
+rankings and the outlier report, and one tokenizing pass counts the words
+of both sentiment classes for the two word reports. Every report is written as a headed CSV folder into a
 fresh run folder, in its own row order, and the run is marked published
 only after all reports have committed.
 """
@@ -30,7 +31,7 @@ class Report:
     """A stored report: how to build it, its declared columns and row order."""
 
     name: str
-    build: Callable[[DataFrame, DataFrame], DataFrame]
+    build: Callable[[DataFrame, "Shared"], DataFrame]
     ddl: str
     order: tuple[Callable[[], Column], ...]
     bounded: bool = True
@@ -39,6 +40,14 @@ class Report:
         return [k() for k in self.order]
 
 
+@dataclass(frozen=True)
+class Shared:
+    """Intermediate results several reports are built from."""
+
+    summary: DataFrame
+    words: DataFrame | None = None
+
+
 def _desc(c):
     return lambda: F.desc(c)
 
@@ -83,19 +92,19 @@ REPORTS: tuple[Report, ...] = (
     ),
     Report(
         "top_reviewed_games",
-        lambda r, s: rankings.top_reviewed(r, summary=s),
+        lambda r, s: rankings.top_reviewed(r, summary=s.summary),
         _PRODUCT_RANKING,
         (_desc("review_count"), _asc("asin")),
     ),
     Report(
         "top_rated_games",
-        lambda r, s: rankings.top_rated(r, summary=s),
+        lambda r, s: rankings.top_rated(r, summary=s.summary),
         _PRODUCT_RANKING,
         (_desc("avg_rating"), _desc("review_count"), _asc("asin")),
     ),
     Report(
         "worst_rated_games",
-        lambda r, s: rankings.worst_rated(r, summary=s),
+        lambda r, s: rankings.worst_rated(r, summary=s.summary),
         _PRODUCT_RANKING,
         (_asc("avg_rating"), _desc("review_count"), _asc("asin")),
     ),
@@ -107,19 +116,21 @@ REPORTS: tuple[Report, ...] = (
     ),
     Report(
         "positive_words_frequency",
-        lambda r, s: text.positive_words(r),
+        lambda r, s: text.positive_words(r, counts=s.words),
         "word string, frequency bigint",
         (_desc("frequency"), _asc("word")),
     ),
     Report(
         "negative_words_frequency",
-        lambda r, s: text.negative_words(r),
+        lambda r, s: text.negative_words(r, counts=s.words),
         "word string, frequency bigint",
         (_desc("frequency"), _asc("word")),
     ),
     Report(
         "rating_outliers",
-        lambda r, s: outliers.rating_outliers(r),
+        lambda r, s: outliers.rating_outliers(
+            r, means=s.summary.select("asin", F.col("avg_score").alias("game_avg_rating"))
+        ),
         "asin string, overall double, game_avg_rating double, diff_from_avg double, reviewerID string",
         (_desc("diff_from_avg"), _asc("asin"), _asc_nulls_last("reviewerID"), _asc("overall")),
     ),
@@ -151,7 +162,7 @@ REPORTS: tuple[Report, ...] = (
 
 RESULTS = Report(
     "results",
-    lambda r, s: rankings.product_scores(r, summary=s),
+    lambda r, s: rankings.product_scores(r, summary=s.summary),
     "asin string, avg_score double, review_count bigint",
     (_desc("avg_score"), _asc("asin")),
     bounded=False,
@@ -184,17 +195,21 @@ def publish_report_set(
     Reports are submitted ``concurrency`` at a time: most are small jobs over
     the persisted input, and running several keeps every core busy.
     """
-    prepared = spread(rated_reviews(reviews).select(*REPORT_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = rankings.product_summary(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    level = StorageLevel.MEMORY_AND_DISK
+    prepared = spread(rated_reviews(reviews).select(*REPORT_COLUMNS)).persist(level)
+    summary = rankings.product_summary(prepared).persist(level)
+    words = text.class_word_counts(prepared).persist(level)
+    shared = Shared(summary, words)
     try:
         def one(rep: Report) -> tuple[str, int]:
             path = f"{run_root}/{rep.name}"
-            return rep.name, _write_counted(rep.build(prepared, summary), path, rep.bounded)
+            return rep.name, _write_counted(rep.build(prepared, shared), path, rep.bounded)
 
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             counts = list(pool.map(one, reports))
         mark_published(spark, run_root, counts)
     finally:
+        words.unpersist()
         summary.unpersist()
         prepared.unpersist()
     return published_reports(spark, run_root)
@@ -205,7 +220,7 @@ def write_results(spark: SparkSession, reviews: DataFrame, run_root: str) -> Dat
     ``results`` report (sorted, in as many parts as the data needs)."""
     rep = RESULTS
     path = f"{run_root}/{rep.name}"
-    rows = _write_counted(rep.build(reviews, rankings.product_summary(reviews)), path, single_file=False)
+    rows = _write_counted(rep.build(reviews, Shared(rankings.product_summary(reviews))), path, single_file=False)
     mark_published(spark, run_root, [(rep.name, rows)])
     return load_report(spark, run_root, rep.name)
 
@@ -225,6 +240,6 @@ def stored_report_slice(
     rankings.check_limit(limit)
     rep = BY_NAME[name]
     path = f"{run_root}/{rep.name}"
-    rows = _write_counted(rep.build(reviews, rankings.product_summary(reviews)), path, rep.bounded)
+    rows = _write_counted(rep.build(reviews, Shared(rankings.product_summary(reviews))), path, rep.bounded)
     mark_published(spark, run_root, [(rep.name, rows)])
     return load_report(spark, run_root, name, limit)

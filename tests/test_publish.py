@@ -33,7 +33,7 @@ def test_stored_reports_equal_direct_results(spark, sf001, run):
     reviews = read_table(spark, sf001, "reviews")
     from revlens.operators import rankings
 
-    summary = rankings.product_summary(reviews)
+    summary = publish.Shared(rankings.product_summary(reviews))
     for rep in publish.REPORTS:
         stored = publish.load_report(spark, root, rep.name).collect()
         direct = rep.build(reviews, summary).collect()
