@@ -81,15 +81,24 @@ def product_scores(reviews: DataFrame, summary: DataFrame | None = None) -> Data
     return s.select("asin", "avg_score", "review_count").orderBy(F.desc("avg_score"), F.asc("asin"))
 
 
-def top_reviewers(reviews: DataFrame, limit: int = 1000) -> DataFrame:
-    """Most active reviewers (NULL id is one group, sorted last on ties)."""
-    check_limit(limit)
+def reviewer_summary(reviews: DataFrame) -> DataFrame:
+    """One row per reviewer id (NULL is one group): review count and rating sum."""
     return (
         rated_reviews(reviews)
         .groupBy("reviewerID")
-        .agg(
-            F.count(F.lit(1)).alias("review_count"),
-            F.round(F.avg("overall"), 2).alias("avg_rating_given"),
+        .agg(F.count(F.lit(1)).alias("review_count"), F.sum("overall").alias("rating_sum"))
+    )
+
+
+def top_reviewers(reviews: DataFrame, limit: int = 1000, summary: DataFrame | None = None) -> DataFrame:
+    """Most active reviewers (NULL id is one group, sorted last on ties)."""
+    check_limit(limit)
+    s = summary if summary is not None else reviewer_summary(reviews)
+    return (
+        s.select(
+            "reviewerID",
+            "review_count",
+            F.round(F.col("rating_sum") / F.col("review_count"), 2).alias("avg_rating_given"),
         )
         .orderBy(F.desc("review_count"), F.asc_nulls_last("reviewerID"))
         .limit(limit)

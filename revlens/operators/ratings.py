@@ -17,19 +17,36 @@ from revlens.operators.sqlcheck import RATED, VOTE, rnd
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def global_statistics(reviews: DataFrame) -> DataFrame:
+def global_statistics(
+    reviews: DataFrame, products: DataFrame | None = None, reviewers: DataFrame | None = None
+) -> DataFrame:
     """One row: rating mean, sample deviation and variance (4 places), range,
-    row count and exact distinct product and reviewer counts."""
+    row count and exact distinct product and reviewer counts.
+
+    ``products`` (one row per product) and ``reviewers`` (one row per
+    reviewer id, NULL included) may be passed when already computed, e.g.
+    by a report job; the distinct counts are then read from them instead of
+    being counted again.
+    """
     r = rated_reviews(reviews)
-    return r.agg(
+    moments = [
         F.round(F.avg("overall"), 4).alias("mean_rating"),
         F.round(F.stddev_samp("overall"), 4).alias("std_rating"),
         F.round(F.var_samp("overall"), 4).alias("variance_rating"),
         F.min("overall").alias("min_rating"),
         F.max("overall").alias("max_rating"),
         F.count(F.lit(1)).alias("total_reviews"),
-        F.count_distinct("asin").alias("unique_products"),
-        F.count_distinct("reviewerID").alias("unique_reviewers"),
+    ]
+    if products is None or reviewers is None:
+        return r.agg(
+            *moments,
+            F.count_distinct("asin").alias("unique_products"),
+            F.count_distinct("reviewerID").alias("unique_reviewers"),
+        )
+    n_products = products.agg(F.count(F.lit(1))).scalar()
+    n_reviewers = reviewers.agg(F.count("reviewerID")).scalar()
+    return r.agg(*moments).select(
+        "*", n_products.alias("unique_products"), n_reviewers.alias("unique_reviewers")
     )
 
 

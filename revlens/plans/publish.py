@@ -2,8 +2,9 @@
 
 The reviews are read once with a declared schema, reduced to the columns
 the reports use and persisted. One per-product summary feeds the product
-rankings and the outlier report, and one tokenizing pass counts the words
-of both sentiment classes for the two word reports. Every report is written as a headed CSV folder into a
+rankings, the outlier report and the distinct product count; one
+per-reviewer summary feeds the reviewer ranking and the distinct reviewer
+count; one tokenizing pass counts the words of both sentiment classes. Every report is written as a headed CSV folder into a
 fresh run folder, in its own row order, and the run is marked published
 only after all reports have committed.
 """
@@ -46,6 +47,7 @@ class Shared:
 
     summary: DataFrame
     words: DataFrame | None = None
+    reviewers: DataFrame | None = None
 
 
 def _desc(c):
@@ -67,7 +69,7 @@ def _asc_nulls_first(c):
 REPORTS: tuple[Report, ...] = (
     Report(
         "global_statistics",
-        lambda r, s: ratings.global_statistics(r),
+        lambda r, s: ratings.global_statistics(r, products=s.summary, reviewers=s.reviewers),
         "mean_rating double, std_rating double, variance_rating double, min_rating double, "
         "max_rating double, total_reviews bigint, unique_products bigint, unique_reviewers bigint",
         (),
@@ -154,7 +156,7 @@ REPORTS: tuple[Report, ...] = (
     ),
     Report(
         "top_reviewers",
-        lambda r, s: rankings.top_reviewers(r),
+        lambda r, s: rankings.top_reviewers(r, summary=s.reviewers),
         "reviewerID string, review_count bigint, avg_rating_given double",
         (_desc("review_count"), _asc_nulls_last("reviewerID")),
     ),
@@ -199,7 +201,8 @@ def publish_report_set(
     prepared = spread(rated_reviews(reviews).select(*REPORT_COLUMNS)).persist(level)
     summary = rankings.product_summary(prepared).persist(level)
     words = text.class_word_counts(prepared).persist(level)
-    shared = Shared(summary, words)
+    reviewers = rankings.reviewer_summary(prepared).persist(level)
+    shared = Shared(summary, words, reviewers)
     try:
         def one(rep: Report) -> tuple[str, int]:
             path = f"{run_root}/{rep.name}"
@@ -209,6 +212,7 @@ def publish_report_set(
             counts = list(pool.map(one, reports))
         mark_published(spark, run_root, counts)
     finally:
+        reviewers.unpersist()
         words.unpersist()
         summary.unpersist()
         prepared.unpersist()
