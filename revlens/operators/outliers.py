@@ -185,3 +185,23 @@ SELECT asin, reviewerID, overall, product_avg, product_std, z_score FROM (
   WHERE s.n >= 10 AND s.product_std > 0
 ) WHERE z_score > 2
 """
+
+_KEPT_MEAN = "sum(CASE WHEN kept THEN overall * n END) OVER (PARTITION BY asin) / sum(CASE WHEN kept THEN n END) OVER (PARTITION BY asin)"
+
+RATING_CONSENSUS_TRIMMED_SQL = f"""
+WITH RECURSIVE steps(asin, overall, n, kept, it) AS (
+  SELECT asin, overall, count(*), true, 0 FROM {RATED} GROUP BY asin, overall
+  UNION ALL
+  SELECT asin, overall, n, kept AND NOT dropping, it + 1 FROM (
+    SELECT *, sum(CASE WHEN dropping THEN n ELSE 0 END) OVER (PARTITION BY asin) AS dropped,
+              sum(CASE WHEN kept THEN n ELSE 0 END) OVER (PARTITION BY asin) AS kept_n
+    FROM (SELECT *, kept AND abs({rnd('overall - m', 2)}) > 2 AS dropping
+          FROM (SELECT *, {_KEPT_MEAN} AS m FROM steps)))
+  WHERE dropped > 0 AND dropped < kept_n
+)
+SELECT asin, sum(n) AS review_count, sum(CASE WHEN kept THEN n ELSE 0 END) AS kept_reviews,
+       CAST(it AS INTEGER) AS iterations,
+       {rnd('sum(CASE WHEN kept THEN overall * n END) / sum(CASE WHEN kept THEN n END)', 2)} AS trimmed_avg
+FROM steps WHERE (asin, it) IN (SELECT asin, max(it) FROM steps GROUP BY asin)
+GROUP BY asin, it
+"""

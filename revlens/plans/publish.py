@@ -247,3 +247,32 @@ def stored_report_slice(
     rows = _write_counted(rep.build(reviews, Shared(rankings.product_summary(reviews))), path, rep.bounded)
     mark_published(spark, run_root, [(rep.name, rows)])
     return load_report(spark, run_root, name, limit)
+
+
+def _report_set_sql() -> str:
+    sources = {
+        "global_statistics": ratings.GLOBAL_STATISTICS_SQL,
+        "rating_distribution": ratings.RATING_DISTRIBUTION_SQL,
+        "yearly_activity": temporal.YEARLY_ACTIVITY_SQL,
+        "monthly_activity": temporal.MONTHLY_ACTIVITY_SQL,
+        "top_reviewed_games": rankings.TOP_REVIEWED_SQL,
+        "top_rated_games": rankings.TOP_RATED_SQL,
+        "worst_rated_games": rankings.WORST_RATED_SQL,
+        "length_vs_rating": text.LENGTH_VS_RATING_SQL,
+        "positive_words_frequency": text.POSITIVE_WORDS_SQL,
+        "negative_words_frequency": text.NEGATIVE_WORDS_SQL,
+        "rating_outliers": outliers.RATING_OUTLIERS_SQL,
+        "verified_statistics": ratings.VERIFIED_STATISTICS_SQL,
+        "day_of_week_analysis": temporal.WEEKDAY_ACTIVITY_SQL,
+        "helpful_votes_analysis": rankings.HELPFUL_REVIEWS_SQL,
+        "top_reviewers": rankings.TOP_REVIEWERS_SQL,
+    }
+    parts = [
+        f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql})) AS row_count"
+        for name, sql in sources.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement giving the row count of every report of the set.
+PUBLISH_REPORT_SET_SQL = _report_set_sql()
