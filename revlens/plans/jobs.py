@@ -15,7 +15,6 @@ from revlens.operators import (
     bias,
     cards,
     classifier,
-    curate,
     enrich,
     outliers,
     platforms,

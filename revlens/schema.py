@@ -77,7 +77,3 @@ TABLES = {
     "name_cache": NAME_RECORDS,
 }
 
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, for places that take one."""
-    return schema.simpleString()[len("struct<") : -1]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from revlens.schema import NAME_RECORDS
 
-RECORD_COLUMNS = ["asin", "product_name", "url", "status"]
 # Microsecond timestamps, so record times survive a round trip exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
