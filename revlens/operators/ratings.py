@@ -50,11 +50,19 @@ def global_statistics(
     )
 
 
-def rating_distribution(reviews: DataFrame) -> DataFrame:
-    """Count and percentage (2 places) of each rating value, ascending."""
-    r = rated_reviews(reviews)
-    counts = r.groupBy("overall").agg(F.count(F.lit(1)).alias("count"))
-    total = r.agg(F.count(F.lit(1))).scalar()
+def rating_distribution(reviews: DataFrame, cube: DataFrame | None = None) -> DataFrame:
+    """Count and percentage (2 places) of each rating value, ascending.
+
+    ``cube`` may carry a precomputed calendar cube (rows per rating and
+    calendar keys), from which the counts are then read.
+    """
+    if cube is not None:
+        counts = cube.groupBy("overall").agg(F.sum("n").alias("count"))
+        total = cube.agg(F.sum("n")).scalar()
+    else:
+        r = rated_reviews(reviews)
+        counts = r.groupBy("overall").agg(F.count(F.lit(1)).alias("count"))
+        total = r.agg(F.count(F.lit(1))).scalar()
     return counts.select(
         "overall", "count", F.round(F.col("count") / total * 100, 2).alias("percentage")
     ).orderBy("overall")

@@ -28,19 +28,45 @@ def _timed(reviews: DataFrame) -> DataFrame:
     return with_calendar(rated_reviews(reviews).where(F.col("unixReviewTime").isNotNull()))
 
 
-def yearly_activity(reviews: DataFrame) -> DataFrame:
+def calendar_cube(reviews: DataFrame) -> DataFrame:
+    """Rows and rating sum per (rating, year, month, weekday).
+
+    A tiny table (at most distinct ratings x days of the calendar) from
+    which the distribution and the year, month and weekday reports can all
+    be read, so a report job passes over the reviews once for all four.
+    Calendar keys are NULL for rows without a time.
+    """
+    r = with_calendar(rated_reviews(reviews))
+    return r.groupBy("overall", "year", "month", "day_of_week").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s")
+    )
+
+
+def _from_cube(cube: DataFrame, key: str) -> DataFrame:
+    return cube.groupBy(key).agg(
+        F.sum("n").alias("review_count"), F.round(F.sum("s") / F.sum("n"), 2).alias("avg_rating")
+    )
+
+
+def yearly_activity(reviews: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Review count and mean rating (2 places) per UTC year, ascending."""
+    if cube is not None:
+        return _from_cube(cube.where(F.col("year").isNotNull()), "year").orderBy("year")
     return _timed(reviews).groupBy("year").agg(*_count_and_mean()).orderBy("year")
 
 
-def monthly_activity(reviews: DataFrame) -> DataFrame:
+def monthly_activity(reviews: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Review count and mean rating per month number, all years pooled."""
+    if cube is not None:
+        return _from_cube(cube.where(F.col("month").isNotNull()), "month").orderBy("month")
     return _timed(reviews).groupBy("month").agg(*_count_and_mean()).orderBy("month")
 
 
-def weekday_activity(reviews: DataFrame) -> DataFrame:
+def weekday_activity(reviews: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Review count and mean rating per weekday (1 Sunday); untimed rows form a
     NULL group that sorts first."""
+    if cube is not None:
+        return _from_cube(cube, "day_of_week").orderBy(F.asc_nulls_first("day_of_week"))
     r = with_calendar(rated_reviews(reviews))
     return r.groupBy("day_of_week").agg(*_count_and_mean()).orderBy(F.asc_nulls_first("day_of_week"))
 

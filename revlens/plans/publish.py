@@ -4,7 +4,9 @@ The reviews are read once with a declared schema, reduced to the columns
 the reports use and persisted. One per-product summary feeds the product
 rankings, the outlier report and the distinct product count; one
 per-reviewer summary feeds the reviewer ranking and the distinct reviewer
-count; one tokenizing pass counts the words of both sentiment classes. Every report is written as a headed CSV folder into a
+count; one tokenizing pass counts the words of both sentiment classes;
+one small calendar cube (rows per rating, year, month and weekday) feeds
+the rating distribution and the year, month and weekday reports. Every report is written as a headed CSV folder into a
 fresh run folder, in its own row order, and the run is marked published
 only after all reports have committed.
 """
@@ -48,6 +50,7 @@ class Shared:
     summary: DataFrame
     words: DataFrame | None = None
     reviewers: DataFrame | None = None
+    calendar: DataFrame | None = None
 
 
 def _desc(c):
@@ -76,19 +79,19 @@ REPORTS: tuple[Report, ...] = (
     ),
     Report(
         "rating_distribution",
-        lambda r, s: ratings.rating_distribution(r),
+        lambda r, s: ratings.rating_distribution(r, cube=s.calendar),
         "overall double, count bigint, percentage double",
         (_asc("overall"),),
     ),
     Report(
         "yearly_activity",
-        lambda r, s: temporal.yearly_activity(r),
+        lambda r, s: temporal.yearly_activity(r, cube=s.calendar),
         "year int, review_count bigint, avg_rating double",
         (_asc("year"),),
     ),
     Report(
         "monthly_activity",
-        lambda r, s: temporal.monthly_activity(r),
+        lambda r, s: temporal.monthly_activity(r, cube=s.calendar),
         "month int, review_count bigint, avg_rating double",
         (_asc("month"),),
     ),
@@ -144,7 +147,7 @@ REPORTS: tuple[Report, ...] = (
     ),
     Report(
         "day_of_week_analysis",
-        lambda r, s: temporal.weekday_activity(r),
+        lambda r, s: temporal.weekday_activity(r, cube=s.calendar),
         "day_of_week int, review_count bigint, avg_rating double",
         (_asc_nulls_first("day_of_week"),),
     ),
@@ -202,7 +205,8 @@ def publish_report_set(
     summary = rankings.product_summary(prepared).persist(level)
     words = text.class_word_counts(prepared).persist(level)
     reviewers = rankings.reviewer_summary(prepared).persist(level)
-    shared = Shared(summary, words, reviewers)
+    calendar = temporal.calendar_cube(prepared).persist(level)
+    shared = Shared(summary, words, reviewers, calendar)
     try:
         def one(rep: Report) -> tuple[str, int]:
             path = f"{run_root}/{rep.name}"
@@ -212,6 +216,7 @@ def publish_report_set(
             counts = list(pool.map(one, reports))
         mark_published(spark, run_root, counts)
     finally:
+        calendar.unpersist()
         reviewers.unpersist()
         words.unpersist()
         summary.unpersist()

@@ -136,3 +136,13 @@ def test_reviewer_bias_hot_path_agrees(spark, sf001):
         bias.reviewer_rating_bias(reviews, hot_rows=1).collect(),
         bias.reviewer_rating_bias(reviews).collect(),
     )
+
+
+def test_calendar_cube_gives_the_same_reports(spark, odd):
+    from revlens.operators import temporal
+
+    reviews = read_table(spark, odd, "reviews")
+    cube = temporal.calendar_cube(reviews)
+    for op in (temporal.yearly_activity, temporal.monthly_activity, temporal.weekday_activity,
+               ratings.rating_distribution):
+        same_rows(op(reviews, cube=cube).collect(), op(reviews).collect(), ordered=True)
