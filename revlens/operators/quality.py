@@ -25,13 +25,18 @@ CHECKS = (
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of a row's JSON form: equal rows, equal digests.
+    """SHA-256 of a row's JSON form (timestamps to the microsecond, in UTC):
+    equal rows, equal digests.
 
     Comparing 32-byte digests instead of whole rows keeps the shuffle of a
     duplicate count small however wide the rows are; a collision among
     SHA-256 digests is not a practical concern at any table size.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    as_json = F.to_json(
+        F.struct(*[F.col(c) for c in df.columns]),
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    )
+    return F.unhex(F.sha2(as_json, 256))
 
 
 def late_landing(landed_at: F.Column, seconds: F.Column, limit: int = LATE_SECONDS) -> F.Column:

@@ -110,3 +110,26 @@ def test_empty_input_gives_one_global_row(spark, edge):
 def test_negative_limit_rejected(edge):
     with pytest.raises(ValueError):
         rankings.top_reviewed(edge, limit=-1)
+
+
+def test_exact_repeats_see_microseconds(spark):
+    import datetime as dt
+
+    from revlens.operators import quality
+    from revlens.schema import REVIEWS
+
+    t = dt.datetime(2018, 1, 1, 0, 0, 0, 1000)
+    rows = [("A", "U", 5.0, 1, True, None, None, None, None, t)] * 2 + [
+        ("A", "U", 5.0, 1, True, None, None, None, None, t + dt.timedelta(microseconds=1))
+    ]
+    df = spark.createDataFrame(rows, REVIEWS)
+    got = {r["check"]: r["failing_rows"] for r in quality.review_quality_profile(df).collect()}
+    assert got["exact_repeats"] == 1
+    assert got["redelivered"] == 2
+
+
+def test_empty_text_quantiles_are_null(spark, edge):
+    empty = edge.where(F.lit(False))
+    assert rows(text.approx_text_length_quantiles(empty)) == [(0.5, None), (0.9, None), (0.99, None)]
+    assert rows(text.text_statistics(empty)) == [(0, None, None)]
+    assert rows(text.length_rating_correlation(empty)) == [(0, None)]
