@@ -102,3 +102,59 @@ SELECT name AS check, CAST(value AS BIGINT) AS failing_rows, total_rows FROM c
 UNPIVOT (value FOR name IN (asin_null, overall_null, reviewer_null, time_null, text_null, text_empty,
                             overall_out_of_range, vote_unparseable, exact_repeats, redelivered, late))
 """
+
+
+def late_landing_report(reviews: DataFrame, limit_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Per UTC landing day of the raw reviews: rows landed, rows with a review
+    time, rows that landed late (more than ``limit_seconds`` after the review
+    time), the late share (4 places) and the median and largest landing
+    delay of the late rows in whole days.
+
+    Delays are counted in whole days, so the exact median keeps one counter
+    per distinct day count and stays cheap at any size.
+    """
+    c = F.col
+    delay_days = F.floor(
+        (F.unix_micros("landed_at") - c("unixReviewTime") * F.lit(1_000_000)) / F.lit(86_400_000_000)
+    )
+    rows = reviews.select(
+        F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int")).alias(
+            "landing_day"
+        ),
+        c("unixReviewTime").isNotNull().alias("timed"),
+        F.coalesce(late_landing(c("landed_at"), c("unixReviewTime"), limit_seconds), F.lit(False)).alias("late"),
+        delay_days.alias("delay_days"),
+    )
+    g = rows.groupBy("landing_day").agg(
+        F.count(F.lit(1)).alias("landed_reviews"),
+        F.count_if("timed").alias("timed_reviews"),
+        F.count_if("late").alias("late_reviews"),
+        F.median(F.when(c("late"), c("delay_days"))).alias("median_delay_days"),
+        F.max(F.when(c("late"), c("delay_days"))).alias("max_delay_days"),
+    )
+    return g.select(
+        "landing_day",
+        "landed_reviews",
+        "timed_reviews",
+        "late_reviews",
+        F.when(c("timed_reviews") > 0, F.round(c("late_reviews") / c("timed_reviews"), 4)).alias("late_share"),
+        "median_delay_days",
+        "max_delay_days",
+    ).orderBy("landing_day")
+
+
+LATE_LANDING_REPORT_SQL = """
+SELECT landing_day, count(*) AS landed_reviews, count(*) FILTER (WHERE timed) AS timed_reviews,
+       count(*) FILTER (WHERE late) AS late_reviews,
+       CASE WHEN count(*) FILTER (WHERE timed) > 0
+            THEN CAST(round(CAST(CAST(count(*) FILTER (WHERE late) / count(*) FILTER (WHERE timed) AS VARCHAR)
+                                 AS DECIMAL(38,20)), 4) AS DOUBLE) END AS late_share,
+       quantile_cont(delay_days, 0.5) FILTER (WHERE late) AS median_delay_days,
+       max(delay_days) FILTER (WHERE late) AS max_delay_days
+FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day,
+             unixReviewTime IS NOT NULL AS timed,
+             coalesce(epoch_us(landed_at) - unixReviewTime * 1000000 > 259200000000, false) AS late,
+             CAST(floor((epoch_us(landed_at) - unixReviewTime * 1000000) / 86400000000) AS BIGINT) AS delay_days
+      FROM reviews)
+GROUP BY landing_day ORDER BY landing_day
+"""

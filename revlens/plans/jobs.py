@@ -356,3 +356,8 @@ def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def verified_rating_gap_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, verified against unverified mean rating."""
     return bias.verified_rating_gap_by_product(_reviews(spark, data_dir))
+
+
+def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, how many raw reviews arrived late and how late."""
+    return quality.late_landing_report(_reviews(spark, data_dir))
