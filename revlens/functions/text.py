@@ -23,14 +23,19 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(_col(text), F.lit(f"[^{ASCII_SPACE}]+"))
 
 
-def tokens(text: Column | str, min_length: int = 4, keep: str = "a-z") -> Column:
-    """Array of word tokens of a review text.
+def token_array(text: Column | str, keep: str = "a-z") -> Column:
+    """Whitespace-separated pieces of a review text after cleaning.
 
     Lower-cases by Unicode rules, deletes every character outside ``keep``
-    and ASCII whitespace, splits on runs of ASCII whitespace and keeps tokens
-    of at least ``min_length`` characters. ``don't`` becomes ``dont`` and
-    ``pésimo`` becomes ``psimo``. The whole text is tokenized.
+    and ASCII whitespace, and splits on runs of ASCII whitespace, so
+    ``don't`` becomes ``dont`` and ``pésimo`` becomes ``psimo``. Short and
+    empty pieces are kept; callers filter by length after exploding, which
+    stays inside generated code. The whole text is tokenized.
     """
     cleaned = F.regexp_replace(F.lower(_col(text)), f"[^{keep}{ASCII_SPACE}]", "")
-    parts = F.split(cleaned, f"[{ASCII_SPACE}]+")
-    return F.filter(parts, lambda w: F.length(w) >= min_length)
+    return F.split(cleaned, f"[{ASCII_SPACE}]+")
+
+
+def tokens(text: Column | str, min_length: int = 4, keep: str = "a-z") -> Column:
+    """Array of the word tokens of a text with at least ``min_length`` characters."""
+    return F.filter(token_array(text, keep), lambda w: F.length(w) >= min_length)

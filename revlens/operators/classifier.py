@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.prepare import rated_reviews
-from revlens.operators.text import NEGATIVE_MAX_RATING, POSITIVE_MIN_RATING, token_array
+from revlens.functions import token_array
+from revlens.operators.text import NEGATIVE_MAX_RATING, POSITIVE_MIN_RATING
 
 KEY_COLUMNS = ["asin", "reviewerID", "unixReviewTime", "overall"]
 

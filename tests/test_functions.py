@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.functions import code_points, parse_vote, utc_date, word_count
-from revlens.operators.text import token_array
+from revlens.functions import code_points, parse_vote, token_array, tokens, utc_date, word_count
 
 VOTES = [
     ("2", 2), ("1,709", None), (" 12 ", 12), ("7.0", 7), ("n/a", None), ("", None), ("2,5", None),
@@ -27,7 +26,7 @@ def test_vote_parsing_with_separators(spark):
 
 
 @pytest.mark.parametrize(
-    "text, tokens",
+    "text, expected",
     [
         ("Don't stop: well-made, GREAT game!", ["dont", "stop", "wellmade", "great", "game"]),
         ("Pésimo juego", ["psimo", "juego"]),
@@ -37,10 +36,11 @@ def test_vote_parsing_with_separators(spark):
         ("", []),
     ],
 )
-def test_tokens(spark, text, tokens):
+def test_tokens(spark, text, expected):
     df = spark.createDataFrame([(text,)], "reviewText string")
     got = df.select(F.filter(token_array("reviewText"), lambda w: F.length(w) > 3)).first()[0]
-    assert got == tokens
+    assert got == expected
+    assert df.select(tokens("reviewText")).first()[0] == expected
 
 
 def test_text_measures(spark):
