@@ -36,3 +36,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/revlens/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def scale_settings(input_bytes: int, total_cores: int, bytes_per_partition: int = 256 << 20) -> dict[str, str]:
+    """Session settings suggested for running the jobs over ``input_bytes`` of
+    Parquet on a cluster with ``total_cores`` cores. Pass them to the session
+    builder; the library itself never changes session settings.
+
+    Shuffle partitions are sized so that each holds about
+    ``bytes_per_partition`` before adaptive execution coalesces small ones,
+    and never fewer than twice the cores. Skewed partitions are split by
+    adaptive execution, and streaming state lives in RocksDB rather than on
+    the JVM heap.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // bytes_per_partition))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(bytes_per_partition // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(bytes_per_partition, 256 << 20)),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

@@ -56,3 +56,20 @@ def test_versioned_store_keeps_every_version(spark):
     assert store.latest(spark)[0] == 2
     assert store.read(spark).count() == 5
     assert spark.read.parquet(store.path_of(spark, 1)).count() == 3
+
+
+def test_scale_settings():
+    from revlens.session import scale_settings
+
+    small = scale_settings(10 << 20, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * (1 << 40), total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_command_line_job(spark, sf001):
+    from revlens.__main__ import main
+
+    out = fresh_dir(spark, "test-cli")
+    assert main(["job", "top_rated", sf001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
