@@ -136,12 +136,20 @@ def merge_lookups(store: DataFrame, responses: DataFrame, with_source: bool = Fa
     return out.select(*cols, "from_responses") if with_source else out.select(*cols)
 
 
-def pending_lookups(reviews: DataFrame, store: DataFrame) -> DataFrame:
-    """Reviewed products with no stored name record at all, with their review
-    count so the busiest can be looked up first. Stored failures are not
-    pending."""
+def pending_lookups(reviews: DataFrame, store: DataFrame, retry_failed: bool = False) -> DataFrame:
+    """Reviewed products that still need a lookup, with their review count so
+    the busiest can be looked up first.
+
+    By default a product is pending only when the store has no record for it
+    at all; stored failures are not retried. With ``retry_failed`` a product
+    whose latest stored record is not a success is pending too.
+    """
     per_product = rated_reviews(reviews).groupBy("asin").agg(F.count(F.lit(1)).alias("review_count"))
-    return per_product.join(store.select("asin").distinct(), "asin", "left_anti")
+    if retry_failed:
+        known = latest_cached(store).where(F.col("status") == SUCCESS).select("asin")
+    else:
+        known = store.select("asin").distinct()
+    return per_product.join(known, "asin", "left_anti")
 
 
 def with_product_names(ranked: DataFrame, names: DataFrame, order: list[Column] | None = None) -> DataFrame:

@@ -146,3 +146,13 @@ def test_calendar_cube_gives_the_same_reports(spark, odd):
     for op in (temporal.yearly_activity, temporal.monthly_activity, temporal.weekday_activity,
                ratings.rating_distribution):
         same_rows(op(reviews, cube=cube).collect(), op(reviews).collect(), ordered=True)
+
+
+def test_pending_lookups_can_retry_failures(spark, odd):
+    reviews, store = read_table(spark, odd, "reviews"), read_table(spark, odd, "name_cache")
+    plain = {r["asin"] for r in enrich.pending_lookups(reviews, store).collect()}
+    retry = {r["asin"] for r in enrich.pending_lookups(reviews, store, retry_failed=True).collect()}
+    latest = {r["asin"]: r["status"] for r in enrich.latest_cached(store).collect()}
+    reviewed = {r["asin"] for r in reviews.where("asin IS NOT NULL AND overall IS NOT NULL").collect()}
+    assert plain == reviewed - set(latest)
+    assert retry == plain | {a for a in reviewed if a in latest and latest[a] != "success"}
