@@ -25,15 +25,24 @@ def _options(writer_or_reader):
     return writer_or_reader.option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
 
 
-def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes a headed CSV folder at a new ``path`` (never over an existing one).
+def write_report(df: DataFrame, path: str, single_file: bool = False, format: str = "csv") -> None:
+    """Writes a report folder at a new ``path`` (never over an existing one):
+    headed CSV by default, or Parquet or JSON lines.
 
     Rows keep the frame's order: parts are numbered in order and, with
     ``single_file``, a sorted frame is merged into one part without a shuffle.
     Use ``single_file`` only for bounded reports such as a top-k.
     """
     out = df.coalesce(1) if single_file else df
-    _options(out.write.mode("errorifexists")).csv(path)
+    writer = out.write.mode("errorifexists")
+    if format == "csv":
+        _options(writer).csv(path)
+    elif format == "parquet":
+        writer.parquet(path)
+    elif format == "json":
+        writer.option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+    else:
+        raise ValueError("format must be 'csv', 'parquet' or 'json'")
 
 
 def read_report(

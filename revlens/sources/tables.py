@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from revlens.schema import REVIEWS, TABLES
 
@@ -19,14 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_reviews(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+def read_reviews(
+    spark: SparkSession, path: str, format: str = "parquet", schema: StructType | None = REVIEWS
+) -> DataFrame:
     """Raw reviews from Parquet or JSON lines at any Hadoop path.
 
-    JSON is read with the declared schema, so there is no inference pass;
-    a malformed line becomes a row of NULLs, which preparation then drops.
+    With the declared schema (the default) there is no inference pass and a
+    malformed JSON line becomes a row of NULLs, which preparation then drops.
+    ``schema=None`` lets Spark infer the schema, at the cost of a full pass.
     """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     if format == "json":
-        return spark.read.schema(REVIEWS).json(path)
+        return reader.json(path)
     if format == "parquet":
-        return spark.read.schema(REVIEWS).parquet(path)
+        return reader.parquet(path)
     raise ValueError("format must be 'parquet' or 'json'")

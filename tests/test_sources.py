@@ -73,3 +73,15 @@ def test_command_line_job(spark, sf001):
     out = fresh_dir(spark, "test-cli")
     assert main(["job", "top_rated", sf001, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_report_formats_round_trip(spark, sf001):
+    from revlens.operators import rankings
+    from revlens.sources.reports import write_report
+
+    top = rankings.top_rated(read_table(spark, sf001, "reviews"))
+    for fmt in ("parquet", "json"):
+        path = fresh_dir(spark, f"test-report-{fmt}")
+        write_report(top, path, single_file=True, format=fmt)
+        back = spark.read.schema("asin string, review_count bigint, avg_rating double").format(fmt).load(path)
+        same_rows(back.collect(), top.collect(), ordered=True)
