@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import outliers, rankings, ratings, temporal, text
+from revlens.functions import code_points
 from revlens.operators.layout import spread
 from revlens.operators.prepare import rated_reviews
 from revlens.sources.reports import mark_published, published_reports, read_report, write_report
@@ -115,7 +116,7 @@ REPORTS: tuple[Report, ...] = (
     ),
     Report(
         "length_vs_rating",
-        lambda r, s: text.length_vs_rating(r),
+        lambda r, s: text.length_vs_rating(r, length_column="text_length" if "text_length" in r.columns else None),
         "text_length_bin string, review_count bigint, avg_rating double, avg_length double",
         (_asc("avg_rating"), _asc("text_length_bin")),
     ),
@@ -201,7 +202,8 @@ def publish_report_set(
     the persisted input, and running several keeps every core busy.
     """
     level = StorageLevel.MEMORY_AND_DISK
-    prepared = spread(rated_reviews(reviews).select(*REPORT_COLUMNS)).persist(level)
+    narrow = rated_reviews(reviews).select(*REPORT_COLUMNS, code_points("reviewText").alias("text_length"))
+    prepared = spread(narrow).persist(level)
     summary = rankings.product_summary(prepared).persist(level)
     words = text.class_word_counts(prepared).persist(level)
     reviewers = rankings.reviewer_summary(prepared).persist(level)
