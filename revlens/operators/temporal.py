@@ -131,6 +131,30 @@ def top_products_by_year(reviews: DataFrame, per_year: int = 10) -> DataFrame:
     return ranked.select("year", "rank", "asin", "review_count", "avg_rating")
 
 
+def product_monthly_trend(reviews: DataFrame, months: int = 3) -> DataFrame:
+    """Per product and calendar month with reviews: count, mean rating and the
+    mean over the last ``months`` calendar months (this one included; months
+    without reviews add nothing), all to 2 places.
+
+    Reviews are first reduced to one row per product and month; the rolling
+    window then runs over those rows, so a product's window partition holds
+    at most one row per month of history however many reviews it has.
+    """
+    per = _timed(reviews).groupBy("asin", "year", "month").agg(
+        F.count(F.lit(1)).alias("review_count"), F.sum("overall").alias("rating_sum")
+    )
+    idx = F.col("year") * 12 + F.col("month") - 1
+    w = Window.partitionBy("asin").orderBy(idx).rangeBetween(-(months - 1), 0)
+    return per.select(
+        "asin",
+        "year",
+        "month",
+        "review_count",
+        F.round(F.col("rating_sum") / F.col("review_count"), 2).alias("avg_rating"),
+        F.round(F.sum("rating_sum").over(w) / F.sum("review_count").over(w), 2).alias("rolling_avg_rating"),
+    )
+
+
 _TIMED = f"(SELECT * FROM {RATED} WHERE unixReviewTime IS NOT NULL)"
 
 YEARLY_ACTIVITY_SQL = f"""
@@ -180,3 +204,11 @@ SELECT year, CAST(rank AS INTEGER) AS rank, asin, review_count, avg_rating FROM
   FROM ({PRODUCT_YEARLY_TREND_SQL})
 ) WHERE rank <= 10
 """
+
+PRODUCT_MONTHLY_TREND_SQL = f"""
+SELECT asin, year, month, review_count, {rnd('s / review_count', 2)} AS avg_rating,
+       {rnd('sum(s) OVER w / sum(review_count) OVER w', 2)} AS rolling_avg_rating
+FROM (SELECT asin, {year()} AS year, {month()} AS month, count(*) AS review_count, sum(overall) AS s
+      FROM {_TIMED} GROUP BY 1, 2, 3)
+WINDOW w AS (PARTITION BY asin ORDER BY year * 12 + month - 1 RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""

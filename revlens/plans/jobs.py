@@ -361,3 +361,8 @@ def verified_rating_gap_by_product(spark: SparkSession, data_dir: str) -> DataFr
 def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, how many raw reviews arrived late and how late."""
     return quality.late_landing_report(_reviews(spark, data_dir))
+
+
+def product_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and month, the mean rating and its three-month rolling mean."""
+    return temporal.product_monthly_trend(_reviews(spark, data_dir))
