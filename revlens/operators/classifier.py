@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.layout import spread
 from revlens.operators.prepare import rated_reviews
 from revlens.functions import token_array
 from revlens.operators.text import NEGATIVE_MAX_RATING, POSITIVE_MIN_RATING
@@ -40,7 +41,7 @@ class SentimentSettings:
 def labelled_documents(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> DataFrame:
     """Rated reviews with text, their tokens, label (1 positive, 0 negative,
     NULL for rating 3) and whether they are held out of training."""
-    docs = rated_reviews(reviews).where(F.col("reviewText").isNotNull())
+    docs = spread(rated_reviews(reviews).where(F.col("reviewText").isNotNull()))
     toks = F.filter(token_array("reviewText"), lambda w: F.length(w) >= settings.min_token_length)
     label = (
         F.when(F.col("overall") >= POSITIVE_MIN_RATING, 1.0)

@@ -85,3 +85,22 @@ def test_report_formats_round_trip(spark, sf001):
         write_report(top, path, single_file=True, format=fmt)
         back = spark.read.schema("asin string, review_count bigint, avg_rating double").format(fmt).load(path)
         same_rows(back.collect(), top.collect(), ordered=True)
+
+
+def test_command_line_stream(spark, odd):
+    import os
+    import shutil
+
+    from revlens.__main__ import main
+    from revlens.streaming import aggregates
+
+    root = fresh_dir(spark, "test-cli-stream").removeprefix("file:")
+    os.makedirs(f"{root}/landing")
+    shutil.copy(f"{odd}/reviews.parquet", f"{root}/landing/part-0.parquet")
+    assert main(["stream", "scores", f"{root}/landing", f"{root}/store", f"{root}/ckpt", "--available-now"]) == 0
+    from revlens.operators import rankings
+
+    same_rows(
+        aggregates.product_scores_view(spark, f"{root}/store").collect(),
+        rankings.product_scores(read_table(spark, odd, "reviews")).collect(),
+    )
