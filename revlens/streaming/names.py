@@ -24,7 +24,8 @@ STORE_DDL = (
 RECORD = ["asin", "product_name", "url", "status", "fetched_at"]
 
 
-def _initial(names: DataFrame) -> DataFrame:
+def initial_store(names: DataFrame) -> DataFrame:
+    """The store's first version: the latest stored record of each product."""
     return enrich.latest_cached(names).select(
         *RECORD,
         F.lit(False).alias("from_response"),
@@ -51,6 +52,21 @@ def merge_responses(current: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def merge_batch_into_store(spark: SparkSession, store: VersionedStore, batch: DataFrame, batch_id: int) -> str:
+    """Merges one micro-batch of responses into the version the previous batch
+    left (``batch_id``) and publishes the result as version ``batch_id + 1``.
+
+    A replay of the same batch reads the same version and writes the same
+    contents again, so a crash between publishing and committing the batch
+    changes nothing.
+    """
+    before = store.path_of(spark, batch_id)
+    if before is None:
+        raise RuntimeError(f"version {batch_id} of {store.root} is missing")
+    current = spark.read.schema(STORE_DDL).parquet(before)
+    return store.publish(merge_responses(current, batch), batch_id + 1)
+
+
 def run_name_store(
     spark: SparkSession,
     names: DataFrame,
@@ -63,14 +79,10 @@ def run_name_store(
     each micro-batch of the ``responses`` stream into it."""
     store = VersionedStore(store_root)
     if store.path_of(spark, 0) is None:
-        store.publish(_initial(names), 0)
+        store.publish(initial_store(names), 0)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        before = store.path_of(spark, batch_id)
-        if before is None:
-            raise RuntimeError(f"version {batch_id} of {store_root} is missing")
-        current = spark.read.schema(STORE_DDL).parquet(before)
-        store.publish(merge_responses(current, batch), batch_id + 1)
+        merge_batch_into_store(spark, store, batch, batch_id)
 
     writer = responses.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -123,3 +123,15 @@ def test_name_store_stream_equals_merge(spark, odd, area):
         names.name_store_view(spark, store).collect(),
         enrich.merge_lookups(cache, responses).collect(),
     )
+
+
+def test_replayed_name_batch_publishes_the_same_version(spark, odd, area):
+    responses = read_table(spark, odd, "lookup_responses")
+    cache = read_table(spark, odd, "name_cache")
+    store = VersionedStore(f"{area}/store")
+    store.publish(names.initial_store(cache), 0)
+    first = names.merge_batch_into_store(spark, store, responses, 0)
+    again = names.merge_batch_into_store(spark, store, responses, 0)
+    assert first != again
+    same_rows(spark.read.parquet(again).collect(), spark.read.parquet(first).collect())
+    assert store.latest(spark)[0] == 1
