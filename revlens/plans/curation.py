@@ -1,23 +1,39 @@
-"""Keeping the curated reviews table current."""
+"""Keeping the curated reviews table current.
+
+The curated table holds the latest delivered version of each review and is
+split by the UTC month of the review. A batch of landed reviews only
+touches the months its reviews fall in, so only those months are merged
+and rewritten; every other month of the new version is the previous
+version's folder. Re-applying a batch publishes identical contents.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from revlens.functions import utc_date
 from revlens.operators.curate import merge_latest
 from revlens.schema import REVIEWS
-from revlens.sources.store import VersionedStore
+from revlens.sources.partitioned import PartitionedStore
+
+
+def review_month(df: DataFrame) -> F.Column:
+    """``yyyy-MM`` of the review time in UTC: the curated table's partition."""
+    return F.date_format(utc_date("unixReviewTime"), "yyyy-MM")
 
 
 def upsert_curated_reviews(spark: SparkSession, incoming: DataFrame, store_root: str) -> DataFrame:
     """Merges landed reviews into the curated table at ``store_root`` by review
-    key and publishes the result as the table's next version.
-
-    Running it again with the same rows publishes an identical version.
-    """
-    store = VersionedStore(store_root)
+    key and publishes the next version; returns the new version's rows."""
+    store = PartitionedStore(store_root)
     latest = store.latest(spark)
-    current = spark.read.schema(REVIEWS).parquet(latest[1]) if latest else None
-    merged = merge_latest(current, incoming)
-    path = store.publish(merged, (latest[0] + 1) if latest else 1)
-    return spark.read.schema(REVIEWS).parquet(path)
+    version, folders = latest if latest else (0, {})
+    keyed = incoming.where(
+        F.col("asin").isNotNull() & F.col("reviewerID").isNotNull() & F.col("unixReviewTime").isNotNull()
+    ).select(*REVIEWS.names)
+    months = [r[0] for r in keyed.select(review_month(keyed)).distinct().collect()]
+    current = store.read(spark, REVIEWS, partitions=months)
+    merged = merge_latest(current, keyed)
+    store.publish_partitions(merged, review_month(merged), version + 1, folders)
+    return store.read(spark, REVIEWS)

@@ -156,3 +156,22 @@ def test_pending_lookups_can_retry_failures(spark, odd):
     reviewed = {r["asin"] for r in reviews.where("asin IS NOT NULL AND overall IS NOT NULL").collect()}
     assert plain == reviewed - set(latest)
     assert retry == plain | {a for a in reviewed if a in latest and latest[a] != "success"}
+
+
+def test_curated_upsert_rewrites_only_touched_months(spark, odd):
+    from revlens.plans import curation
+    from revlens.session import fresh_dir
+    from revlens.sources.partitioned import PartitionedStore
+
+    reviews = read_table(spark, odd, "reviews")
+    root = fresh_dir(spark, "test-curated")
+    old = reviews.where(F.col("unixReviewTime") < 1300000000)
+    new = reviews.where(F.col("unixReviewTime") >= 1300000000)
+    curation.upsert_curated_reviews(spark, old, root)
+    first = PartitionedStore(root).latest(spark)[1]
+    curation.upsert_curated_reviews(spark, new, root)
+    second = PartitionedStore(root).latest(spark)[1]
+    untouched = {m for m in first if m < "2011-03"}
+    assert untouched and all(second[m] == first[m] for m in untouched)
+    result = curation.upsert_curated_reviews(spark, reviews, root)
+    same_rows(result.collect(), curate.latest_review_versions(reviews).collect())
