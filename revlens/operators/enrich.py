@@ -152,7 +152,12 @@ def pending_lookups(reviews: DataFrame, store: DataFrame, retry_failed: bool = F
     return per_product.join(known, "asin", "left_anti")
 
 
-def with_product_names(ranked: DataFrame, names: DataFrame, order: list[Column] | None = None) -> DataFrame:
+def with_product_names(
+    ranked: DataFrame,
+    names: DataFrame,
+    order: list[Column] | None = None,
+    url_prefix: str = PRODUCT_URL_PREFIX,
+) -> DataFrame:
     """Adds ``product_name``, ``url`` and ``status`` to every row of a ranking.
 
     ``names`` must be unique on ``asin`` (a merged store is). Rows are neither
@@ -164,7 +169,7 @@ def with_product_names(ranked: DataFrame, names: DataFrame, order: list[Column]
     out = ranked.join(wanted, "asin", "left").select(
         *ranked.columns,
         F.coalesce(F.col("product_name"), F.lit(NO_DETAILS[1])).alias("product_name"),
-        F.coalesce(F.col("url"), product_url(F.col("asin"))).alias("url"),
+        F.coalesce(F.col("url"), F.concat(F.lit(url_prefix), F.col("asin"))).alias("url"),
         F.coalesce(F.col("status"), F.lit(NO_DETAILS[0])).alias("status"),
     )
     return out.orderBy(*order) if order else out

@@ -81,26 +81,33 @@ def verified_statistics(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_shape(reviews: DataFrame) -> DataFrame:
-    """Exact median, population skewness and excess kurtosis of all ratings.
+def rating_shape(reviews: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Exact median, population skewness and excess kurtosis of the ratings,
+    for the whole table or per group of the ``by`` columns.
 
     The exact median keeps one counter per distinct rating value, so it is
     cheap however many rows there are.
     """
     r = rated_reviews(reviews)
-    return r.agg(
+    stats = (
         F.count(F.lit(1)).alias("review_count"),
         F.median("overall").alias("median_rating"),
         F.skewness("overall").alias("skewness"),
         F.kurtosis("overall").alias("kurtosis"),
     )
+    return r.groupBy(*by).agg(*stats) if by else r.agg(*stats)
 
 
-def rating_quantiles(reviews: DataFrame, probs: tuple[float, ...] = QUARTILES) -> DataFrame:
-    """Exact, linearly interpolated quantiles of the ratings, one row per p."""
+def rating_quantiles(
+    reviews: DataFrame, probs: tuple[float, ...] = QUARTILES, by: list[str] | None = None
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles of the ratings, one row per p
+    (per group of the ``by`` columns, if given)."""
     r = rated_reviews(reviews)
-    q = r.agg(F.percentile("overall", F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
-    return q.select(
+    q = F.percentile("overall", F.array(*[F.lit(float(p)) for p in probs])).alias("q")
+    grouped = r.groupBy(*by).agg(q) if by else r.agg(q)
+    return grouped.select(
+        *(by or []),
         F.inline(
             F.arrays_zip(
                 F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
@@ -108,7 +115,7 @@ def rating_quantiles(reviews: DataFrame, probs: tuple[float, ...] = QUARTILES) -
                     "quantile"
                 ),
             )
-        )
+        ),
     )
 
 

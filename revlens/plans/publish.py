@@ -194,13 +194,20 @@ def publish_report_set(
     run_root: str,
     reports: tuple[Report, ...] = REPORTS,
     concurrency: int = 8,
+    names: list[str] | None = None,
 ) -> DataFrame:
     """Writes each report to ``run_root/<name>`` and returns one row per report
     (``report_name``, ``row_count``), read from the run's published marker.
 
     Reports are submitted ``concurrency`` at a time: most are small jobs over
-    the persisted input, and running several keeps every core busy.
+    the persisted input, and running several keeps every core busy. ``names``
+    restricts the run to some of the reports.
     """
+    if names is not None:
+        unknown = set(names) - {rep.name for rep in reports}
+        if unknown:
+            raise ValueError(f"unknown report(s): {', '.join(sorted(unknown))}")
+        reports = tuple(rep for rep in reports if rep.name in set(names))
     level = StorageLevel.MEMORY_AND_DISK
     narrow = rated_reviews(reviews).select(*REPORT_COLUMNS, code_points("reviewText").alias("text_length"))
     prepared = spread(narrow).persist(level)

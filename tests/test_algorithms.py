@@ -175,3 +175,23 @@ def test_curated_upsert_rewrites_only_touched_months(spark, odd):
     assert untouched and all(second[m] == first[m] for m in untouched)
     result = curation.upsert_curated_reviews(spark, reviews, root)
     same_rows(result.collect(), curate.latest_review_versions(reviews).collect())
+
+
+def test_grouped_shape_and_quantiles_match_whole_table_per_group(spark, odd):
+    reviews = read_table(spark, odd, "reviews").withColumn("v", F.coalesce(F.col("verified"), F.lit(False)))
+    grouped = {r["v"]: r for r in ratings.rating_shape(reviews, by=["v"]).collect()}
+    for flag in (True, False):
+        whole = ratings.rating_shape(reviews.where(F.col("v") == flag)).first()
+        same_rows([tuple(grouped[flag])[1:]], [tuple(whole)])
+    q = ratings.rating_quantiles(reviews, by=["v"]).where("v").select("p", "quantile").collect()
+    same_rows(q, ratings.rating_quantiles(reviews.where("v")).collect())
+
+
+def test_word_rules_are_parameters(spark, sf001):
+    reviews = read_table(spark, sf001, "reviews")
+    top = text.positive_words(reviews, limit=5).collect()
+    skip = [r["word"] for r in top[:2]]
+    without = text.positive_words(reviews, limit=3, stop_words=skip).collect()
+    assert [r["word"] for r in without] == [r["word"] for r in top[2:5]]
+    longer = text.negative_words(reviews, min_length=8).collect()
+    assert all(len(r["word"]) >= 8 for r in longer)
