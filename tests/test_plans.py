@@ -50,6 +50,9 @@ def test_scan_reads_only_needed_columns_and_pushes_null_filters(spark, sf001):
 def test_building_a_report_runs_no_job(spark, sf001):
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    jobs.top_rated(spark, sf001)
-    jobs.rating_outliers(spark, sf001)
+    for name in ("top_rated", "rating_outliers", "positive_words", "tfidf_terms", "rating_distribution",
+                 "review_quality_profile", "platform_statistics", "with_product_names"):
+        getattr(jobs, name)(spark, sf001)
     assert len(tracker.getJobIdsForGroup(None)) == before
+    jobs.top_rated(spark, sf001).collect()
+    assert len(tracker.getJobIdsForGroup(None)) > before
