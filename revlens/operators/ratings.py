@@ -146,8 +146,12 @@ def product_rating_histogram(reviews: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_counts(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimates of distinct products and reviewers."""
+def approx_distinct_counts(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimates of distinct products and reviewers.
+
+    ``rsd`` is the relative standard deviation; 0.01 keeps three standard
+    deviations within 3% with 16 KB of registers, whatever the row count.
+    """
     r = rated_reviews(reviews)
     return r.agg(
         F.approx_count_distinct("asin", rsd).cast("double").alias("approx_unique_products"),

@@ -100,7 +100,7 @@ def rating_quantiles_by_year(reviews: DataFrame, probs: tuple[float, ...] = QUAR
     ).orderBy("year")
 
 
-def approx_unique_reviewers_by_year(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_unique_reviewers_by_year(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per year, the exact review count and a HyperLogLog++ reviewer estimate."""
     return (
         _timed(reviews)
