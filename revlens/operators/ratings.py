@@ -150,7 +150,8 @@ def approx_distinct_counts(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct products and reviewers.
 
     ``rsd`` is the relative standard deviation; 0.01 keeps three standard
-    deviations within 3% with 16 KB of registers, whatever the row count.
+    deviations within 3% with about 12 KB of registers per group, whatever
+    the row count.
     """
     r = rated_reviews(reviews)
     return r.agg(
