@@ -53,25 +53,62 @@ class PartitionedStore:
         return (rows[0]["version"], dict(rows[0]["partitions"])) if rows else None
 
     def read(self, spark: SparkSession, schema: T.StructType, partitions: list[str] | None = None) -> DataFrame:
-        """The newest version (or some of its partitions); empty if none yet."""
+        """The newest version (or some of its partitions); empty if none yet.
+
+        Folders are read per write run: one partitioned read of each run's
+        folder, pruned to the partitions this version takes from it, so the
+        files are listed once per run rather than once per partition.
+        """
         latest = self.latest(spark)
         folders = dict(latest[1]) if latest else {}
         if partitions is not None:
-            folders = {p: f for p, f in folders.items() if p in set(partitions)}
+            wanted = set(partitions)
+            folders = {p: f for p, f in folders.items() if p in wanted}
         if not folders:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*folders.values())
+        by_run: dict[str, list[str]] = {}
+        for p, folder in folders.items():
+            by_run.setdefault(folder.rsplit("/", 1)[0], []).append(p)
+        with_partition = T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.StringType())])
+        parts = [
+            spark.read.schema(with_partition)
+            .parquet(run)
+            .where(F.col(PARTITION_COLUMN).isin(sorted(values)))
+            .drop(PARTITION_COLUMN)
+            for run, values in sorted(by_run.items())
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
-    def publish_partitions(self, df: DataFrame, partition: F.Column, version: int, base: dict[str, str]) -> dict:
+    def publish_partitions(
+        self,
+        df: DataFrame,
+        partition: F.Column,
+        version: int,
+        base: dict[str, str],
+        cluster_by: list[str] | None = None,
+        touched: list[str] | None = None,
+    ) -> dict:
         """Writes ``df`` split by ``partition`` into new folders and publishes
-        ``version`` as ``base`` with the written partitions replaced."""
+        ``version`` as ``base`` with the written partitions replaced.
+
+        Rows are rebalanced by partition value, so each task writes one or a
+        few partition folders; adaptive execution merges small groups and
+        splits a busy partition over several tasks. ``cluster_by`` is accepted
+        for callers that want rows sorted within each written file. ``touched``
+        may list the partition values ``df`` holds, when the caller knows them.
+        """
         spark = df.sparkSession
         run = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
         keyed = df.withColumn(PARTITION_COLUMN, partition)
-        touched = [r[0] for r in keyed.select(PARTITION_COLUMN).distinct().collect()]
-        # No repartition by partition value: one busy month would then be
-        # written by a single task. Each task writes its share of every month.
-        keyed.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(run)
+        if touched is None:
+            touched = [r[0] for r in keyed.select(PARTITION_COLUMN).distinct().collect()]
+        balanced = keyed.hint("rebalance", PARTITION_COLUMN)
+        if cluster_by:
+            balanced = balanced.sortWithinPartitions(PARTITION_COLUMN, *cluster_by)
+        balanced.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(run)
         folders = dict(base)
         for p in touched:
             folders[p] = f"{run}/{PARTITION_COLUMN}={p}"

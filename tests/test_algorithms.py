@@ -167,13 +167,13 @@ def test_curated_upsert_rewrites_only_touched_months(spark, odd):
     root = fresh_dir(spark, "test-curated")
     old = reviews.where(F.col("unixReviewTime") < 1300000000)
     new = reviews.where(F.col("unixReviewTime") >= 1300000000)
-    curation.upsert_curated_reviews(spark, old, root)
+    curation.upsert_curated_reviews(spark, old, root, granularity="month")
     first = PartitionedStore(root).latest(spark)[1]
-    curation.upsert_curated_reviews(spark, new, root)
+    curation.upsert_curated_reviews(spark, new, root, granularity="month")
     second = PartitionedStore(root).latest(spark)[1]
     untouched = {m for m in first if m < "2011-03"}
     assert untouched and all(second[m] == first[m] for m in untouched)
-    result = curation.upsert_curated_reviews(spark, reviews, root)
+    result = curation.upsert_curated_reviews(spark, reviews, root, granularity="month")
     same_rows(result.collect(), curate.latest_review_versions(reviews).collect())
 
 
