@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m revlens <command> ...`` or ``python -m revlens ...``.
+"""Command line: ``python -m revlens <command> ...``.
 
 Commands:
   reports DATA_DIR OUT_ROOT      the fifteen standard reports from one scan, as headed CSV
@@ -23,7 +23,9 @@ from revlens.sources.tables import read_table
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="revlens", description=__doc__.split("\n\n")[0])
+    parser = argparse.ArgumentParser(
+        prog="revlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("reports", "results"):
         p = sub.add_parser(name)
