@@ -67,3 +67,50 @@ def test_audit_counts_and_repeats(spark, lines):
     quarantined = tables.quarantine(spark, with_reason=True).collect()
     assert len(quarantined) == sum(1 for r in LINES if r[3] == "invalid")
     assert all(r["reason"] for r in quarantined)
+
+
+def python_kind(value: str) -> str:
+    """Line classification written plainly in Python, to check the Spark one."""
+    import json
+
+    if value.strip(" \t\n\x0b\x0c\r") == "":
+        return "blank"
+    text = value[1:] if value.startswith("﻿") else value
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return "invalid"
+    if not isinstance(doc, dict):
+        return "invalid"
+
+    def is_int(x):
+        return isinstance(x, int) and not isinstance(x, bool)
+
+    rules = {
+        "overall": lambda x: is_int(x) or isinstance(x, float),
+        "unixReviewTime": is_int,
+        "verified": lambda x: isinstance(x, bool),
+        "helpful": lambda x: isinstance(x, list) and all(is_int(e) for e in x),
+    }
+    for name in ("asin", "reviewerID", "reviewText", "summary", "vote", "reviewTime"):
+        rules[name] = lambda x: isinstance(x, str)
+    for name, ok in rules.items():
+        if doc.get(name) is not None and not ok(doc[name]):
+            return "invalid"
+    return "valid"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_kinds_match_a_plain_python_reading(spark, request, which):
+    import pandas as pd
+
+    from revlens.sources.tables import read_table
+
+    data_dir = request.getfixturevalue(which)
+    got = {
+        (r["file_name"], r["line_no"]): r["kind"]
+        for r in ingest.classify_lines(read_table(spark, data_dir, "review_lines")).collect()
+    }
+    pdf = pd.read_parquet(f"{data_dir}/review_lines.parquet")
+    expected = {(f, int(n)): python_kind(v) for f, n, v in zip(pdf.file_name, pdf.line_no, pdf.value)}
+    assert got == expected
