@@ -195,3 +195,44 @@ def test_word_rules_are_parameters(spark, sf001):
     assert [r["word"] for r in without] == [r["word"] for r in top[2:5]]
     longer = text.negative_words(reviews, min_length=8).collect()
     assert all(len(r["word"]) >= 8 for r in longer)
+
+
+def lookup_record_by_hand(error_kind, status, body):
+    """The response rules written plainly in Python, to check the Spark ones."""
+    import json
+
+    if error_kind in ("timeout", "connection"):
+        return "connection_error", "N/A - Error de conexión"
+    if error_kind is not None or status is None:
+        return "unexpected_error", "N/A - Error inesperado"
+    if status != 200:
+        return f"http_error_{status}", f"N/A - Error {status}"
+    try:
+        doc = json.loads(body) if body is not None else None
+    except ValueError:
+        doc = None
+    if body is None or (doc is None and body.strip() != "null"):
+        return "connection_error", "N/A - Error de conexión"
+    result = doc.get("result") if isinstance(doc, dict) else None
+    detail = result.get("detail") if isinstance(result, dict) else None
+    if not isinstance(detail, dict) or not detail:
+        return "no_details", "N/A - Detalles no encontrados"
+    for key in ("title", "title_excluding_variant_name"):
+        if isinstance(detail.get(key), str) and detail[key] != "":
+            return "success", detail[key]
+    return "success", "N/A - Título no encontrado"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_lookup_rules_match_a_plain_python_reading(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = {
+        r["request_id"]: (r["status"], r["product_name"])
+        for r in enrich.parse_lookup_responses(read_table(spark, data_dir, "lookup_responses")).collect()
+    }
+    pdf = pd.read_parquet(f"{data_dir}/lookup_responses.parquet")
+    expected = {
+        int(rid): lookup_record_by_hand(ek, None if pd.isna(st) else int(st), body)
+        for rid, ek, st, body in zip(pdf.request_id, pdf.error_kind, pdf.http_status, pdf.body)
+    }
+    assert got == expected
