@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.prepare import rated_reviews, with_calendar
-from revlens.operators.ratings import QUARTILES
+from revlens.operators.ratings import QUARTILES, quantile_names
 from revlens.operators.sqlcheck import RATED, rnd, year
 
 # ASCII whitespace trimmed from platform names.
@@ -40,7 +40,7 @@ def platform_statistics(reviews: DataFrame, meta: DataFrame, probs=QUARTILES) ->
     )
     return g.select(
         "platform", "review_count", "products", "avg_rating",
-        *[F.col("q")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))],
+        *[F.col("q")[i].alias(n) for i, n in enumerate(quantile_names(probs))],
     )
 
 

@@ -17,6 +17,13 @@ from revlens.operators.sqlcheck import RATED, VOTE, rnd
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def quantile_names(probs: tuple[float, ...]) -> list[str]:
+    """Column names for quantiles: q1, median, q3 for the quartiles, else q_<p>."""
+    if tuple(probs) == QUARTILES:
+        return ["q1", "median", "q3"]
+    return [f"q_{str(p).replace('.', '_')}" for p in probs]
+
+
 def global_statistics(
     reviews: DataFrame, products: DataFrame | None = None, reviewers: DataFrame | None = None
 ) -> DataFrame:

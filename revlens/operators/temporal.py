@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlens.operators.prepare import rated_reviews, with_calendar
-from revlens.operators.ratings import QUARTILES
+from revlens.operators.ratings import QUARTILES, quantile_names
 from revlens.operators.sqlcheck import RATED, month, rnd, weekday, year
 
 
@@ -96,7 +96,7 @@ def rating_quantiles_by_year(reviews: DataFrame, probs: tuple[float, ...] = QUAR
         F.percentile("overall", F.array(*[F.lit(float(p)) for p in probs])).alias("q"),
     )
     return q.select(
-        "year", "review_count", *[F.col("q")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))]
+        "year", "review_count", *[F.col("q")[i].alias(n) for i, n in enumerate(quantile_names(probs))]
     ).orderBy("year")
 
 
