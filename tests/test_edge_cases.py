@@ -133,3 +133,37 @@ def test_empty_text_quantiles_are_null(spark, edge):
     assert rows(text.approx_text_length_quantiles(empty)) == [(0.5, None), (0.9, None), (0.99, None)]
     assert rows(text.text_statistics(empty)) == [(0, None, None)]
     assert rows(text.length_rating_correlation(empty)) == [(0, None)]
+
+
+def test_invalid_arguments_are_rejected(spark, edge):
+    with pytest.raises(ValueError):
+        outliers.rating_outliers(edge, by="sideways")
+    with pytest.raises(ValueError):
+        text.length_band(F.col("x"), edges=(10,), labels=("a",))
+    with pytest.raises(ValueError):
+        rankings.helpful_reviews(edge, limit=-5)
+
+
+def test_missing_required_column_is_named(spark):
+    from revlens.operators.prepare import prepare_reviews
+
+    df = spark.createDataFrame([("A",)], "asin string")
+    with pytest.raises(ValueError, match="overall"):
+        prepare_reviews(df)
+
+
+def test_caller_column_names_are_mapped(spark, edge):
+    from revlens.operators.prepare import prepare_reviews
+
+    theirs = edge.withColumnsRenamed({"asin": "product_id", "overall": "stars"})
+    got = prepare_reviews(theirs, columns={"product_id": "asin", "stars": "overall"})
+    assert got.count() == 7
+    assert {"year", "month", "day_of_week", "text_length", "review_time"} <= set(got.columns)
+
+
+def test_reviews_with_an_inferred_schema(spark):
+    folder = tempfile.mkdtemp(prefix="revlens-infer-")
+    with open(os.path.join(folder, "r.json"), "w", encoding="utf-8") as f:
+        f.write("\n".join(EDGE_LINES[:-1]) + "\n")
+    inferred = read_reviews(spark, folder, format="json", schema=None)
+    assert "asin" in inferred.columns and inferred.count() == 9
