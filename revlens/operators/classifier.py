@@ -97,6 +97,25 @@ def held_out_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def model_quality(scored: DataFrame) -> DataFrame:
+    """Held-out accuracy and per-class precision and recall of a scored set."""
+    test = scored.where(F.col("held_out") & F.col("sentiment").isNotNull())
+    actual, predicted = F.col("sentiment"), F.col("predicted_sentiment")
+
+    def share(num, den):
+        return F.try_divide(F.count_if(num).cast("double"), F.count_if(den).cast("double"))
+
+    cols = [
+        F.count(F.lit(1)).alias("held_out_reviews"),
+        F.avg((actual == predicted).cast("double")).alias("accuracy"),
+    ]
+    for label in ("positive", "negative"):
+        hit = (actual == label) & (predicted == label)
+        cols.append(share(hit, predicted == label).alias(f"{label}_precision"))
+        cols.append(share(hit, actual == label).alias(f"{label}_recall"))
+    return test.agg(*cols)
+
+
 def sentiment_classifier(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> DataFrame:
     """Fits the model on the reviews and scores every review that has text."""
     docs = labelled_documents(reviews, settings)

@@ -366,3 +366,8 @@ def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and month, the mean rating and its three-month rolling mean."""
     return temporal.product_monthly_trend(_reviews(spark, data_dir))
+
+
+def sentiment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the text sentiment model does on reviews held out of training."""
+    return classifier.model_quality(classifier.sentiment_classifier(_reviews(spark, data_dir)))

@@ -236,3 +236,15 @@ def test_lookup_rules_match_a_plain_python_reading(spark, request, which):
         for rid, ek, st, body in zip(pdf.request_id, pdf.error_kind, pdf.http_status, pdf.body)
     }
     assert got == expected
+
+
+def test_model_quality_agrees_with_a_count_by_hand(spark, sf001):
+    scored = classifier.sentiment_classifier(read_table(spark, sf001, "reviews")).cache()
+    q = classifier.model_quality(scored).first()
+    rows = [r for r in scored.collect() if r["held_out"] and r["sentiment"] is not None]
+    assert q["held_out_reviews"] == len(rows)
+    assert abs(q["accuracy"] - sum(r["sentiment"] == r["predicted_sentiment"] for r in rows) / len(rows)) < 1e-12
+    pos_pred = [r for r in rows if r["predicted_sentiment"] == "positive"]
+    hits = sum(r["sentiment"] == "positive" for r in pos_pred)
+    assert abs(q["positive_precision"] - hits / len(pos_pred)) < 1e-12
+    scored.unpersist()
