@@ -40,150 +40,187 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated reviews with UTC calendar fields and text length."""
     return prepare.prepare_reviews(_reviews(spark, data_dir))
 
 
 def global_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of whole-table rating statistics and distinct counts."""
     return ratings.global_statistics(_reviews(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percentage of reviews per rating value."""
     return ratings.rating_distribution(_reviews(spark, data_dir))
 
 
 def verified_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and spread of ratings per verified flag."""
     return ratings.verified_statistics(_reviews(spark, data_dir))
 
 
 def rating_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, skewness and kurtosis of all ratings."""
     return ratings.rating_shape(_reviews(spark, data_dir))
 
 
 def rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of all ratings."""
     return ratings.rating_quantiles(_reviews(spark, data_dir))
 
 
 def helpful_votes_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How helpful votes spread over rating values."""
     return ratings.helpful_votes_by_rating(_reviews(spark, data_dir))
 
 
 def product_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, reviews at each star value."""
     return ratings.product_rating_histogram(_reviews(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct products and reviewers."""
     return ratings.approx_distinct_counts(_reviews(spark, data_dir))
 
 
 def yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per year."""
     return temporal.yearly_activity(_reviews(spark, data_dir))
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per month of the year."""
     return temporal.monthly_activity(_reviews(spark, data_dir))
 
 
 def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per weekday."""
     return temporal.weekday_activity(_reviews(spark, data_dir))
 
 
 def year_month_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per calendar month."""
     return temporal.year_month_activity(_reviews(spark, data_dir))
 
 
 def verified_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of verified purchases per year."""
     return temporal.verified_share_by_year(_reviews(spark, data_dir))
 
 
 def rating_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating quartiles per year."""
     return temporal.rating_quantiles_by_year(_reviews(spark, data_dir))
 
 
 def approx_unique_reviewers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, exact reviews and estimated distinct reviewers."""
     return temporal.approx_unique_reviewers_by_year(_reviews(spark, data_dir))
 
 
 def product_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per product and year."""
     return temporal.product_yearly_trend(_reviews(spark, data_dir))
 
 
 def top_products_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most reviewed products of each year."""
     return temporal.top_products_by_year(_reviews(spark, data_dir))
 
 
 def top_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 most reviewed products."""
     return rankings.top_reviewed(_reviews(spark, data_dir))
 
 
 def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 best-rated products with at least 10 reviews."""
     return rankings.top_rated(_reviews(spark, data_dir))
 
 
 def worst_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 worst-rated products with at least 10 reviews."""
     return rankings.worst_rated(_reviews(spark, data_dir))
 
 
 def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 most active reviewers."""
     return rankings.top_reviewers(_reviews(spark, data_dir))
 
 
 def helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 reviews with the most helpful votes."""
     return rankings.helpful_reviews(_reviews(spark, data_dir))
 
 
 def helpful_reviews_with_separators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As helpful_reviews, counting votes written with thousands separators."""
     return rankings.helpful_reviews(_reviews(spark, data_dir), strip_separators=True)
 
 
 def reviewer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per reviewer."""
     return rankings.reviewer_activity_summary(_reviews(spark, data_dir))
 
 
 def length_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, mean rating and mean length per length band."""
     return text.length_vs_rating(_reviews(spark, data_dir))
 
 
 def positive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent words of positive reviews."""
     return text.positive_words(_reviews(spark, data_dir))
 
 
 def negative_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent words of negative reviews."""
     return text.negative_words(_reviews(spark, data_dir))
 
 
 def sentiment_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's occurrences and reviews per sentiment class."""
     return text.sentiment_word_counts(_reviews(spark, data_dir))
 
 
 def text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean length and word count of reviews with text."""
     return text.text_statistics(_reviews(spark, data_dir))
 
 
 def length_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of text length and rating."""
     return text.length_rating_correlation(_reviews(spark, data_dir))
 
 
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of text length."""
     return text.approx_text_length_quantiles(_reviews(spark, data_dir))
 
 
 def tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most distinctive words of each sentiment class."""
     return text.tfidf_terms(_reviews(spark, data_dir))
 
 
 def rating_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 reviews furthest above or below their product's mean."""
     return outliers.rating_outliers(_reviews(spark, data_dir))
 
 
 def all_rating_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review more than two stars from its product's mean."""
     return outliers.all_rating_outliers(_reviews(spark, data_dir))
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews more than two deviations from their product's mean."""
     return outliers.zscore_outliers(_reviews(spark, data_dir))
 
 
 def rating_consensus_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the mean after repeatedly trimming far-off reviews."""
     return outliers.rating_consensus_trimmed(_reviews(spark, data_dir))
 
 
@@ -197,6 +234,7 @@ def _names_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def parse_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name records parsed from stored service responses."""
     return enrich.parse_lookup_responses(read_table(spark, data_dir, "lookup_responses"))
 
 
@@ -209,10 +247,12 @@ def merge_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed products with no stored name record."""
     return enrich.pending_lookups(_reviews(spark, data_dir), read_table(spark, data_dir, "name_cache"))
 
 
 def with_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-reviewed ranking with product names."""
     store, responses = _names_inputs(spark, data_dir)
     names = enrich.merge_lookups(store, responses)
     ranked = rankings.top_reviewed(_reviews(spark, data_dir))
@@ -220,30 +260,36 @@ def with_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most reviewed and five best rated products, named."""
     store, responses = _names_inputs(spark, data_dir)
     return enrich.named_leaderboards(_reviews(spark, data_dir), enrich.merge_lookups(store, responses))
 
 
 def lookup_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per lookup status in the refreshed name store."""
     store, responses = _names_inputs(spark, data_dir)
     return enrich.lookup_status_summary(store, responses)
 
 
 def platform_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, products, mean rating and quartiles per platform."""
     return platforms.platform_statistics(_reviews(spark, data_dir), read_table(spark, data_dir, "product_meta"))
 
 
 def platform_yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per platform and year."""
     return platforms.platform_yearly_activity(
         _reviews(spark, data_dir), read_table(spark, data_dir, "product_meta")
     )
 
 
 def product_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per product."""
     return cards.product_report_card(_reviews(spark, data_dir))
 
 
 def review_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each data-quality check of the raw reviews."""
     return quality.review_quality_profile(_reviews(spark, data_dir))
 
 
@@ -263,10 +309,12 @@ def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines rejected by ingestion, as landed."""
     return _ingested(spark, data_dir).quarantine(spark)
 
 
 def review_lines_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file, valid, invalid, blank and repeated lines."""
     return _ingested(spark, data_dir).audit(spark)
 
 
@@ -297,6 +345,7 @@ def streaming_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating distribution kept by a streaming aggregation."""
     root = fresh_dir(spark, "stream-ratings")
     aggregates.run_rating_distribution(
         _stream(spark, data_dir, "reviews"), f"{root}/store", f"{root}/_checkpoint"
@@ -305,6 +354,7 @@ def streaming_rating_distribution(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activity kept by a streaming aggregation, late rows apart."""
     root = fresh_dir(spark, "stream-days")
     aggregates.run_daily_activity(
         _stream(spark, data_dir, "reviews"), f"{root}/store", f"{root}/late", f"{root}/_checkpoint"
