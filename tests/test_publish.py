@@ -69,3 +69,25 @@ def test_results_report_round_trip(spark, sf001):
 
     direct = rankings.product_scores(read_table(spark, sf001, "reviews")).collect()
     same_rows(out, direct, ordered=True)
+
+
+def test_failed_run_is_never_published(spark, sf001):
+    def broken(r, s):
+        raise RuntimeError("made-up failure for the test")
+
+    reports = (publish.REPORTS[0], publish.Report("broken", broken, "x int", ()))
+    root = fresh_dir(spark, "test-failed-run")
+    with pytest.raises(RuntimeError):
+        publish.publish_report_set(spark, read_table(spark, sf001, "reviews"), root, reports=reports)
+    with pytest.raises(Exception):
+        publish.load_report(spark, root, "global_statistics").collect()
+
+
+def test_report_subset(spark, sf001):
+    root = fresh_dir(spark, "test-subset")
+    out = publish.publish_report_set(
+        spark, read_table(spark, sf001, "reviews"), root, names=["top_rated_games", "yearly_activity"]
+    ).collect()
+    assert sorted(r["report_name"] for r in out) == ["top_rated_games", "yearly_activity"]
+    with pytest.raises(ValueError):
+        publish.publish_report_set(spark, read_table(spark, sf001, "reviews"), root, names=["nope"])
