@@ -72,3 +72,36 @@ def test_results_do_not_depend_on_ansi_mode(spark, sf001, ansi):
         assert ratings.helpful_votes_by_rating(reviews).count() > 0
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def vote_by_hand(vote):
+    """The vote rule written plainly in Python, to check the Spark expression."""
+    import re
+
+    if vote is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\x0b\x0c\r]*([+-]?[0-9]+)(\.[0-9]+)?[ \t\n\x0b\x0c\r]*", vote)
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if -(2**31) <= value < 2**31 else None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    votes=st.lists(
+        st.one_of(
+            st.none(),
+            st.text(alphabet=" \t\n+-.,0123456789ab", max_size=8),
+            st.integers(min_value=-(10**12), max_value=10**12).map(str),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_vote_parsing_matches_a_plain_python_reading(spark, votes):
+    from revlens.functions import parse_vote
+
+    df = spark.createDataFrame([(v,) for v in votes], "vote string")
+    got = [r[0] for r in df.select(parse_vote("vote")).collect()]
+    assert got == [vote_by_hand(v) for v in votes]
