@@ -105,3 +105,25 @@ def test_vote_parsing_matches_a_plain_python_reading(spark, votes):
     df = spark.createDataFrame([(v,) for v in votes], "vote string")
     got = [r[0] for r in df.select(parse_vote("vote")).collect()]
     assert got == [vote_by_hand(v) for v in votes]
+
+
+def tokens_by_hand(text):
+    """The tokenizer rule written plainly in Python, to check the Spark one."""
+    import re
+
+    kept = re.sub(r"[^a-z \t\n\x0b\x0c\r]", "", text.lower())
+    return [t for t in re.split(r"[ \t\n\x0b\x0c\r]+", kept) if len(t) >= 4]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    texts=st.lists(
+        st.text(alphabet="abcdWXYZ éÉİKΣßﬁ'-\t\n\x0b\xa0😀ＡＢ", max_size=30), min_size=1, max_size=40
+    )
+)
+def test_tokens_match_a_plain_python_reading(spark, texts):
+    from revlens.functions import tokens
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(tokens("t")).collect()]
+    assert got == [tokens_by_hand(t) for t in texts]
