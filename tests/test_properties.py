@@ -127,3 +127,20 @@ def test_tokens_match_a_plain_python_reading(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(tokens("t")).collect()]
     assert got == [tokens_by_hand(t) for t in texts]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(seconds=st.lists(st.integers(min_value=-(2**34), max_value=2**34), min_size=1, max_size=40))
+def test_calendar_keys_match_python_datetime(spark, seconds):
+    import datetime as dt
+
+    from revlens.operators.prepare import with_calendar
+
+    df = with_calendar(spark.createDataFrame([(s,) for s in seconds], "unixReviewTime bigint"))
+    got = [(r["year"], r["month"], r["day_of_week"]) for r in df.collect()]
+    epoch = dt.datetime(1970, 1, 1)
+    expected = []
+    for s in seconds:
+        d = (epoch + dt.timedelta(seconds=s)).date()
+        expected.append((d.year, d.month, d.isoweekday() % 7 + 1))
+    assert got == expected
