@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from revlens.llm.texts import slices
 from revlens.llm.work_tables import stored
@@ -138,7 +139,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", groups
     A length must be from 1 to ``capacity``; rows whose length is NULL or outside have a NULL place. The pieces are stored first, so that their numbers stay the same if an executor is lost."""
     fits = F.when(F.col(length).between(1, capacity), F.col(length).cast("int"))
     plain = pieces.drop("sequence_id", "offset", "_size", "_task", "_rank").withColumn("_size", fits)
-    schema = plain.schema.add("_task", "integer").add("_rank", "long")
+    schema = StructType([*plain.schema, StructField("_task", IntegerType()), StructField("_rank", LongType())])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import dialogues, language, mixing, packing, secret_scan, similar_texts, warc, word_pieces
+from revlens.llm import (
+    dialogues,
+    language,
+    mixing,
+    packing,
+    secret_scan,
+    similar_texts,
+    similar_vectors,
+    vector_index,
+    warc,
+    word_pieces,
+)
 from revlens.llm.work_tables import stored
 from revlens.session import fresh_dir
 
@@ -81,3 +92,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by sharing nine tenths of their three-word sequences."""
     return similar_texts.similar_texts(table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors linked by a cosine of 0.9 or more; one of each component is kept."""
+    found = similar_vectors.similar_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return vector_index.nearest(table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0)

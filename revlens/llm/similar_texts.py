@@ -74,13 +74,16 @@ def band_from(low: int, percent: int) -> Band:
     def chance(shared: float) -> float:
         return 1e6 * 0.05 ** max(0.0, shared)  # matches among a million documents by so many shingles
 
-    spare = 0
-    while differ and spare < (empty := (differ + 1 + spare) * math.exp(-low / (differ + 1 + spare))) + 3 * math.sqrt(empty):
-        spare += 1
-    whole, pairs = differ + 1 + spare, (differ + 2) // 2
-    exact = whole * (1 + chance(low / whole))
+    def empty(segments: int) -> float:
+        """As many segments as a small set of the band leaves empty, chance included."""
+        usual = segments * math.exp(-low / segments)
+        return usual + 3 * math.sqrt(usual)
+
+    spare = next((n for n in range(low + 1) if n >= empty(differ + 1 + n)), None) if differ else 0
+    whole, pairs = differ + 1 + (spare or 0), (differ + 2) // 2
+    exact = whole * (1 + chance(low / whole)) if spare is not None else math.inf
     lacking = pairs * (1 + high / pairs) * (1 + chance(low / pairs - 1))
-    return Band(low, high, pairs, 0, True) if differ and lacking < exact else Band(low, high, whole, spare, False)
+    return Band(low, high, pairs, 0, True) if differ and lacking < exact else Band(low, high, whole, spare or 0, False)
 
 
 def bands_for(size: int, percent: int) -> list[Band]:
