@@ -72,7 +72,7 @@ def band_from(low: int, percent: int) -> Band:
     differ = 2 * high * (100 - percent) // (100 + percent)
 
     def chance(shared: float) -> float:
-        return 1e6 * 0.05 ** max(0.0, shared)  # matches among a million documents by so many shingles
+        return 1e5 * 0.02 ** max(0.0, shared)  # matches among a hundred thousand documents by so many shingles
 
     def empty(segments: int) -> float:
         """As many segments as a small set of the band leaves empty, chance included."""
