@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import ASCII_SPACE
 
-VOTE_PATTERN = f"^[{ASCII_SPACE}]*([+-]?[0-9]+)(\\.[0-9]+)?[{ASCII_SPACE}]*$"
+VOTE_PATTERN = f"^[{ASCII_SPACE}]*([+-]?[0-9]+)(\\.[0-9]+)?[{ASCII_SPACE}]*\\z"
 
 
 def parse_vote(vote: Column | str, strip_separators: bool = False) -> Column:
@@ -27,4 +27,4 @@ def parse_vote(vote: Column | str, strip_separators: bool = False) -> Column:
     if strip_separators:
         v = F.regexp_replace(v, ",", "")
     digits = F.regexp_extract(v, VOTE_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return F.when(digits != "", digits.try_cast("bigint"))

@@ -20,10 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.layout import spread
 from revlens.operators.prepare import rated_reviews
 from revlens.functions import token_array
 from revlens.operators.text import NEGATIVE_MAX_RATING, POSITIVE_MIN_RATING
+from revlens.session import fresh_dir
 
 KEY_COLUMNS = ["asin", "reviewerID", "unixReviewTime", "overall"]
 
@@ -41,7 +41,7 @@ class SentimentSettings:
 def labelled_documents(reviews: DataFrame, settings: SentimentSettings = SentimentSettings()) -> DataFrame:
     """Rated reviews with text, their tokens, label (1 positive, 0 negative,
     NULL for rating 3) and whether they are held out of training."""
-    docs = spread(rated_reviews(reviews).where(F.col("reviewText").isNotNull()))
+    docs = rated_reviews(reviews).where(F.col("reviewText").isNotNull())
     toks = F.filter(token_array("reviewText"), lambda w: F.length(w) >= settings.min_token_length)
     label = (
         F.when(F.col("overall") >= POSITIVE_MIN_RATING, 1.0)
@@ -59,7 +59,10 @@ def labelled_documents(reviews: DataFrame, settings: SentimentSettings = Sentime
 
 def fit_sentiment(docs: DataFrame, settings: SentimentSettings = SentimentSettings()) -> PipelineModel:
     """Fits hashing TF, IDF and logistic regression on the labelled,
-    not-held-out documents."""
+    not-held-out documents.
+
+    The model is saved to the shared folder and loaded again, which leaves its
+    training summary, and the frames that holds, behind."""
     train = docs.where(F.col("label").isNotNull() & ~F.col("held_out"))
     pipeline = Pipeline(
         stages=[
@@ -73,7 +76,9 @@ def fit_sentiment(docs: DataFrame, settings: SentimentSettings = SentimentSettin
             ),
         ]
     )
-    return pipeline.fit(train)
+    path = fresh_dir(docs.sparkSession, "sentiment-model")
+    pipeline.fit(train).save(path)
+    return PipelineModel.load(path)
 
 
 def score_reviews(model: PipelineModel, docs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from revlens.functions.json import whole_json
 from revlens.operators import rankings
 from revlens.operators.prepare import rated_reviews
 
@@ -56,7 +57,7 @@ def parse_lookup_responses(responses: DataFrame) -> DataFrame:
     6. otherwise ``success``, named by ``title``, else
        ``title_excluding_variant_name``, else a placeholder.
     """
-    v = F.try_parse_json("body")
+    v = whole_json(F.col("body"))
     detail = _shape(v, "$.result.detail")
     has_detail = detail.startswith("OBJECT<") & (detail != "OBJECT<>")
     ek, st = F.col("error_kind"), F.col("http_status")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.json import whole_json
 from revlens.functions.text import ASCII_SPACE
-from revlens.operators.layout import spread
 
 BLANK, VALID, INVALID = "blank", "valid", "invalid"
 
@@ -85,12 +85,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     evaluated once per line rather than repeated inside later expressions.
     """
     value = F.col("value")
-    parsed = spread(lines).select(
+    parsed = lines.select(
         "file_name",
         "line_no",
         "value",
-        value.rlike(f"^[{ASCII_SPACE}]*$").alias("blank"),
-        F.try_parse_json(F.regexp_replace(value, "^\ufeff", "")).alias("doc"),
+        value.rlike(f"^[{ASCII_SPACE}]*\\z").alias("blank"),
+        whole_json(F.regexp_replace(value, "^\ufeff", "")).alias("doc"),
     )
     doc = F.col("doc")
     shaped = parsed.select(

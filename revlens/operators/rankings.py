@@ -112,7 +112,7 @@ def helpful_reviews(
     check_limit(limit)
     r = rated_reviews(reviews).where(F.col("vote").isNotNull())
     out = (
-        r.select("asin", "overall", parse_vote("vote", strip_separators).alias("vote_count"))
+        r.select("asin", "overall", parse_vote("vote", strip_separators).try_cast("int").alias("vote_count"))
         .where(F.col("vote_count") >= min_votes)
         .orderBy(F.desc("vote_count"), F.asc("asin"), F.asc("overall"))
     )

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from revlens.operators import outliers, rankings, ratings, temporal, text
 from revlens.functions import code_points
-from revlens.operators.layout import spread
 from revlens.operators.prepare import rated_reviews
 from revlens.sources.reports import mark_published, published_reports, read_report, write_report
 
@@ -210,7 +209,7 @@ def publish_report_set(
         reports = tuple(rep for rep in reports if rep.name in set(names))
     level = StorageLevel.MEMORY_AND_DISK
     narrow = rated_reviews(reviews).select(*REPORT_COLUMNS, code_points("reviewText").alias("text_length"))
-    prepared = spread(narrow).persist(level)
+    prepared = narrow.persist(level)
     summary = rankings.product_summary(prepared).persist(level)
     words = text.class_word_counts(prepared).persist(level)
     reviewers = rankings.reviewer_summary(prepared).persist(level)

@@ -22,7 +22,14 @@ MARKER_SCHEMA = T.StructType(
 
 
 def _options(writer_or_reader):
-    return writer_or_reader.option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
+    """Texts come back exactly as they were: blanks at their ends are kept, and quotes are doubled."""
+    return writer_or_reader.options(
+        header=True,
+        timestampFormat=TIMESTAMP_FORMAT,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        escape='"',
+    )
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = False, format: str = "csv") -> None:

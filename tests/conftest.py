@@ -30,10 +30,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
-    session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revlens-test-"))
-    yield session
+    yield builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revlens-test-")).getOrCreate()
 
 
 @pytest.fixture(scope="session")

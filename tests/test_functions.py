@@ -10,12 +10,12 @@ from revlens.functions import code_points, parse_vote, token_array, tokens, utc_
 VOTES = [
     ("2", 2), ("1,709", None), (" 12 ", 12), ("7.0", 7), ("n/a", None), ("", None), ("2,5", None),
     ("+4", 4), ("-3", -3), ("5.7", 5), ("1e2", None), ("\t9\n", 9), ("7.", None), (None, None),
-    ("99999999999", None),
+    ("99999999999", 99999999999),
 ]
 
 
 def test_vote_parsing(spark):
-    df = spark.createDataFrame(VOTES, "vote string, expected int")
+    df = spark.createDataFrame(VOTES, "vote string, expected bigint")
     got = df.select(parse_vote("vote").alias("v"), "expected").collect()
     assert [r["v"] for r in got] == [r["expected"] for r in got]
 
