@@ -7,6 +7,9 @@ part in the bands above in which it may have a partner.
 
 A band whose documents are so small that single segments say little uses fewer, larger segments
 instead, of which one differs by one shingle at most; these are indexed with all subsets that lack one shingle. The cheaper way is chosen by the expected number of rows and chance matches.
+
+Candidates are first compared by a sketch: one bit for each of 1024 parts of the universe, set where a document has an odd
+number of shingles. Two sets differ in at least as many shingles as their sketches do in bits, so no alike pair fails.
 """
 
 from __future__ import annotations
@@ -30,6 +33,12 @@ from revlens.llm.work_tables import stored
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
+SKETCH_BITS = 1024
+#: A signature with more documents is split, and each pair of its parts is compared on its own.
+PART_ROWS = 2048
+#: Documents of small signatures are compared in groups of about this many.
+GROUP_ROWS = 4096
+
 
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> _HALF)) * np.uint64(0xD6E8FEB86659FD93)
@@ -116,8 +125,23 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out)) if out else own
 
 
+def sketch(own: np.ndarray) -> bytes:
+    """For each part of the universe, whether a set has an odd number of shingles there."""
+    part = (own >> np.uint64(20)).astype(np.int64) % SKETCH_BITS
+    return np.packbits(np.bincount(part, minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
+
+
+def sketches_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), SKETCH_BITS // 64)
+
+
+def may_be_alike(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these sketches, row by row, can be alike; ``sizes`` are the sums of both sizes."""
+    return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
+
+
 def shingle_sets(documents: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """(id, n_shingles, set_high, set_low, signatures); the two hashes are equal for equal sets only."""
+    """(id, n_shingles, set_high, set_low, sketch, signatures); the two hashes are equal for equal sets only."""
     kind = documents.schema[key].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,17 +157,22 @@ def shingle_sets(documents: DataFrame, key: str, text: str, width: int, percent:
                     pa.array([len(s) for s in own], pa.int64()),
                     pa.array(np.array([_mixed(s).sum(dtype=np.uint64) for s in own], np.uint64).view(np.int64)),
                     pa.array(np.array([_mixed(s ^ _ODD).sum(dtype=np.uint64) for s in own], np.uint64).view(np.int64)),
+                    pa.array([sketch(s) for s in own], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(marks).view(np.int64))),
                 ]
                 done += len(part)
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_high", "set_low", "signatures"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_high", "set_low", "sketch", "signatures"])
 
-    schema = f"id {kind}, n_shingles long, set_high long, set_low long, signatures array<long>"
+    schema = f"id {kind}, n_shingles long, set_high long, set_low long, sketch binary, signatures array<long>"
     return documents.select(F.col(key), F.col(text)).mapInArrow(describe, schema)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts (id, text) are alike, by their exact sets."""
+def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose texts (id, text) are alike: by their sketches, then by their exact sets."""
+
+    @arrow_udf("boolean")
+    def near(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array(may_be_alike(sketches_of(a), sketches_of(b), np.asarray(sizes), percent))
 
     @arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -155,8 +184,50 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             out.append(100 * both >= percent * (len(one) + len(other) - both))
         return pa.array(out, pa.bool_())
 
-    named = [texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b")]
-    return pairs.join(named[0], "a").join(named[1], "b").where(alike("text_a", "text_b")).select("a", "b")
+    def of(table: DataFrame, end: str) -> DataFrame:
+        return table.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in table.columns if c != "id"))
+
+    sizes = sets.where("n_shingles > 0").select("id", "n_shingles", "sketch")
+    close = pairs.join(of(sizes, "a"), "a").join(of(sizes, "b"), "b")
+    close = close.where(near("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
+    close = stored(close.select("a", "b").distinct(), "close-pairs")
+    named = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
+    needed = stored(texts.join(named, "id").where("text is not null"), "close-texts")
+    return close.join(of(needed, "a"), "a").join(of(needed, "b"), "b").where(alike("text_a", "text_b")).select("a", "b")
+
+
+def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (mark, id, component, n, n_shingles, sketch) that share a mark but no component and may be alike.
+
+    ``n`` is the number of members of the mark. They are compared within tasks, in blocks; only what passes becomes a row."""
+    kind = members.schema["id"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("mark").combine_chunks()
+        mark, part, size = (np.asarray(group[c]) for c in ("mark", "part", "n_shingles"))
+        component = np.asarray(group["component"].combine_chunks().dictionary_encode().indices)
+        bits, within = sketches_of(group["sketch"]), group["low"][0] == group["high"][0]
+        a, found = np.arange(len(mark)), [(np.zeros(0, np.int64),) * 2]
+        for away in range(1, len(mark)):  # each row with the one so far behind it, as long as a mark has so many
+            a = a[a + away < len(mark)]
+            a = a[mark[a] == mark[a + away]]
+            if not len(a):
+                break
+            p = a[(component[a] != component[a + away]) & (within | (part[a] != part[a + away]))]
+            p = p[may_be_alike(bits[p], bits[p + away], size[p] + size[p + away], percent)]
+            found.append((p, p + away))
+        one, other = (np.concatenate(side) for side in zip(*found, strict=True))
+        return pa.table({"a": group["id"].take(pa.array(one)), "b": group["id"].take(pa.array(other))})
+
+    groups = max(1, members.count() // GROUP_ROWS)
+    parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
+    split = members.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    split = split.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    split = split.withColumns(
+        {"low": F.least("part", "other"), "high": F.greatest("part", "other"), "bundle": F.pmod(F.xxhash64("mark"), F.lit(groups))}
+    )
+    found = split.drop("n", "other").groupBy("bundle", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,32 +237,34 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
     Rows without a key are left out; rows that repeat a key count as that document, once for each row. Equal sets are
     joined first, and only one of them is compared.
 
-    Documents that share a signature are first compared with the smallest key among them. Where that leaves
-    documents of a signature in different components, all pairs between those components are compared too, so no link is lost."""
+    Documents that share a signature are first compared with one among them, which is another for each signature. That joins most of a
+    large group of near copies. Where it leaves documents of a signature in different components, all pairs between those components
+    are compared too, so no link is lost."""
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col(key).isNotNull())
     sets = stored(shingle_sets(rows, "id", "text", width, percent), "sets")
     same = ["set_high", "set_low", "n_shingles"]
     equal = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("n"))
     repeated = stored(equal.where("n > 1").drop("n"), "equal-sets")
-    copies = stored(sets.drop("signatures").join(repeated, same).where("id <> first").select("id", "first"), "copies")
+    copies = stored(sets.drop("signatures", "sketch").join(repeated, same).where("id <> first").select("id", "first"), "copies")
 
     marks = sets.join(copies, "id", "left_anti").select("id", F.explode("signatures").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
+    place = F.xxhash64("id", "mark")
+    shared = marks.groupBy("mark").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.min(place).alias("first"), F.count("*").alias("n"))
     shared = stored(shared.where("a < b"), "shared")
-    crowd = stored(marks.join(shared.where("n > 2").select("mark", "a"), "mark").where("id <> a"), "crowded")
-    pairs = stored(shared.select("a", "b").union(crowd.select("a", F.col("id").alias("b"))).distinct(), "pairs")
-    links = stored(verified(pairs, rows, width, percent), "alike")
+    crowd = marks.join(shared.where("n > 2").select("mark", "first", "n"), "mark")
+    crowd = stored(crowd.select("mark", "id", "n", (place == F.col("first")).alias("leads")), "crowded")
+    led = crowd.join(crowd.where("leads").select("mark", F.col("id").alias("lead")).distinct(), "mark").where("id <> lead")
+    led = led.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
+    pairs = shared.where("n = 2").select("a", "b").union(led).distinct()
+    links = stored(verified(pairs, sets, rows, width, percent), "alike")
     found = stored(components(links), "components")
 
-    member = crowd.select("mark", "id").union(crowd.select("mark", F.col("a").alias("id"))).distinct()
-    member = member.join(found.withColumnRenamed("node", "id"), "id", "left")
-    member = member.withColumn("component", F.coalesce("component", "id"))
+    member = crowd.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    member = stored(member.select("mark", "id", "n", "component").distinct(), "members")
     apart = member.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("mark")
-    member = stored(member.join(apart, "mark"), "apart")
-    other = member.select("mark", F.col("id").alias("b"), F.col("component").alias("there"))
-    rest = member.withColumnRenamed("id", "a").join(other, "mark").where("a < b and component <> there").select("a", "b").distinct()
-    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
-    more = stored(verified(rest, rows, width, percent), "alike-rest")
+    member = member.join(apart, "mark").join(sets.where("n_shingles > 0").select("id", "n_shingles", "sketch"), "id")
+    rest = stored(pairs_apart(stored(member, "apart"), percent), "rest")
+    more = stored(verified(rest, sets, rows, width, percent), "alike-rest")
     if not more.isEmpty():
         found = stored(components(links.union(more)), "components")
 

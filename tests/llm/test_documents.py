@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+import revlens.llm.similar_texts as module
 from revlens.llm.packing import pack
 from revlens.llm.similar_texts import similar_texts
 
@@ -42,6 +43,26 @@ def test_components_equal_those_of_exact_sets(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), label[i]) for i, s in enumerate(own)}
 
 
+def test_links_within_a_dense_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(module, "PART_ROWS", 40)  # so that signatures are split
+    rng = random.Random(3)
+    base = [f"w{rng.randrange(500)}" for _ in range(150)]
+    texts = []
+    for _ in range(200):
+        own = list(base)
+        for _ in range(rng.choice([1, 2, 3, 3, 9])):
+            own[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(own))
+    own, label = [sets(t, 3) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(own):
+        for j in range(i):
+            if 100 * len(a & own[j]) >= 90 * len(a | own[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in similar_texts(table, width=3, percent=90).collect()} == dict(enumerate(label))
+
+
 def best_fit(lengths, capacity):
     """How many sequences plain best-fit by falling length needs."""
     free = []
