@@ -8,7 +8,7 @@ part in the bands above in which it may have a partner.
 A band whose documents are so small that single segments say little uses fewer, larger segments
 instead, of which one differs by one shingle at most; these are indexed with all subsets that lack one shingle. The cheaper way is chosen by the expected number of rows and chance matches.
 
-Candidates are first compared by a sketch: one bit for each of 1024 parts of the universe, set where a document has an odd
+Candidates are first compared by a sketch: one bit for each of 1024 or more parts of the universe, set where a document has an odd
 number of shingles. Two sets differ in at least as many shingles as their sketches do in bits, so no alike pair fails.
 """
 
@@ -126,13 +126,22 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch(own: np.ndarray) -> bytes:
-    """For each part of the universe, whether a set has an odd number of shingles there."""
-    part = (own >> np.uint64(20)).astype(np.int64) % SKETCH_BITS
-    return np.packbits(np.bincount(part, minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
+    """For each part of the universe, whether a set has an odd number of shingles there. Large sets have more parts, by powers of two."""
+    parts = max(SKETCH_BITS, 1 << (len(own) - 1).bit_length()) if len(own) else SKETCH_BITS
+    part = (own >> np.uint64(20)).astype(np.int64) % parts
+    return np.packbits(np.bincount(part, minlength=parts).astype(np.uint8) & 1).tobytes()
+
+
+def folded(bits: bytes, size: int) -> np.ndarray:
+    """A sketch as it would be with only ``size`` bytes of parts."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, size // 8), axis=0)
 
 
 def sketches_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), SKETCH_BITS // 64)
+    """All sketches with the fewest parts, as rows."""
+    least = SKETCH_BITS // 8
+    same = [x if len(x) == least else folded(x, least).tobytes() for x in column.to_pylist()]
+    return np.frombuffer(b"".join(same), np.uint64).reshape(len(column), least // 8)
 
 
 def may_be_alike(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -172,7 +181,13 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, pe
 
     @arrow_udf("boolean")
     def near(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
-        return pa.array(may_be_alike(sketches_of(a), sketches_of(b), np.asarray(sizes), percent))
+        sizes = np.asarray(sizes)
+        passed = may_be_alike(sketches_of(a), sketches_of(b), sizes, percent)
+        for i in np.flatnonzero(passed):
+            one, other = a[i].as_py(), b[i].as_py()
+            if (least := min(len(one), len(other))) > SKETCH_BITS // 8:
+                passed[i] = may_be_alike(folded(one, least)[None], folded(other, least)[None], sizes[i : i + 1], percent)[0]
+        return pa.array(passed)
 
     @arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -248,12 +263,13 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
     copies = stored(sets.drop("signatures", "sketch").join(repeated, same).where("id <> first").select("id", "first"), "copies")
 
     marks = sets.join(copies, "id", "left_anti").select("id", F.explode("signatures").alias("mark"))
-    place = F.xxhash64("id", "mark")
-    shared = marks.groupBy("mark").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.min(place).alias("first"), F.count("*").alias("n"))
+    shared = marks.groupBy("mark").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
     shared = stored(shared.where("a < b"), "shared")
-    crowd = marks.join(shared.where("n > 2").select("mark", "first", "n"), "mark")
-    crowd = stored(crowd.select("mark", "id", "n", (place == F.col("first")).alias("leads")), "crowded")
-    led = crowd.join(crowd.where("leads").select("mark", F.col("id").alias("lead")).distinct(), "mark").where("id <> lead")
+    crowd = stored(marks.join(shared.where("n > 2").select("mark", "n"), "mark"), "crowded")
+    place = F.xxhash64("id", "mark")
+    first = crowd.groupBy("mark").agg(F.min(place).alias("first"))
+    leads = stored(crowd.join(first, "mark").where(place == F.col("first")).select("mark", F.col("id").alias("lead")).distinct(), "leads")
+    led = crowd.join(leads, "mark").where("id <> lead")
     led = led.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
     pairs = shared.where("n = 2").select("a", "b").union(led).distinct()
     links = stored(verified(pairs, sets, rows, width, percent), "alike")
