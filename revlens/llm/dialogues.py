@@ -28,12 +28,14 @@ def perspectives(
 ) -> DataFrame:
     """Every dialogue once for each of its speakers, who is the assistant in it.
 
-    Returns (conversation, part, perspective, messages, rendered, masks). ``masks`` holds the (start, end) code points of
-    what the assistant says, end mark included: the part of ``rendered`` to learn. ``directing`` speakers give instructions
-    and have no perspective.
+    Returns (conversation, part, perspective, messages, repeated, rendered, masks). ``masks`` holds the (start, end) code
+    points of what the assistant says, end mark included: the part of ``rendered`` to learn. ``directing`` speakers give
+    instructions and have no perspective.
 
-    Dialogues are cut into parts of ``part_turns`` turn numbers, so that no row or group grows with a
-    dialogue's length; a part has the perspectives of those who speak in it. Messages are ordered by turn, then speaker, then
+    Dialogues are cut into parts of ``part_turns`` turn numbers, so that rows stay small however long a dialogue is. Every
+    part has the perspectives of all who speak in the dialogue and begins with the instructions given in earlier parts.
+    ``repeated`` is how many code points of ``rendered`` these take: without them, the parts of a perspective in order are
+    the whole dialogue. ``messages`` doesn't count them. Messages are ordered by turn, then speaker, then
     text. A message that was delivered twice counts once. A NULL conversation is left out, a NULL turn comes last in a part
     of its own, a NULL speaker is called ``unknown`` and a NULL text is empty."""
     columns = [
@@ -45,17 +47,28 @@ def perspectives(
             F.coalesce(F.col(text), F.lit("")).alias("text"),
         ).alias("message"),
     ]
-    parts = (
-        messages.select(*columns)
-        .where(F.col("conversation").isNotNull())
-        .groupBy("conversation", "part")
-        .agg(F.array_sort(F.collect_set("message")).alias("said"))
+    given = messages.select(*columns).where(F.col("conversation").isNotNull())
+    parts = given.groupBy("conversation", "part").agg(F.array_sort(F.collect_set("message")).alias("said"))
+    directs = F.col("message.speaker").isin(*directing)
+    wholes = given.groupBy("conversation").agg(
+        F.collect_set(F.when(~directs, F.col("message.speaker"))).alias("speakers"),
+        F.array_sort(F.collect_set(F.when(directs, F.struct("part", "message")))).alias("directions"),
     )
-    speakers = F.array_distinct(F.transform("said", lambda m: m["speaker"]))
-    rotated = parts.withColumn("perspective", F.explode(F.array_except(speakers, F.array(*map(F.lit, directing)))))
+
+    def earlier(direction: Column) -> Column:
+        """The part without turn numbers comes after all others."""
+        return F.coalesce(direction["part"] < F.col("part"), F.col("part").isNull() & direction["part"].isNotNull())
+
+    def shown(message: Column, speaker: Column) -> Column:
+        return F.concat(_heading(message, speaker, directing), message["text"], F.lit(CLOSE + "\n"))
+
     me = F.col("perspective")
-    pieces = F.transform("said", lambda m: F.concat(_heading(m, me, directing), m["text"], F.lit(CLOSE + "\n")))
-    begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("masks"))
+    before = F.transform(F.filter("directions", earlier), lambda d: shown(d["message"], F.lit(None)))
+    rotated = parts.join(wholes, "conversation").select(
+        "conversation", "part", "said", F.array_join(before, "").alias("before"), F.explode("speakers").alias("perspective")
+    )
+    pieces = F.transform("said", lambda m: shown(m, me))
+    begun = F.struct(F.length("before").alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("masks"))
 
     def passed(so_far: Column, message: Column) -> Column:
         start = so_far["at"] + F.length(_heading(message, me, directing))
@@ -69,6 +82,7 @@ def perspectives(
         "part",
         "perspective",
         F.size("said").alias("messages"),
-        F.array_join(pieces, "").alias("rendered"),
+        F.length("before").alias("repeated"),
+        F.concat("before", F.array_join(pieces, "")).alias("rendered"),
         F.aggregate("said", begun, passed, lambda done: done["masks"]).alias("masks"),
     )
