@@ -1,12 +1,9 @@
-"""Link vectors whose cosine is high, by comparing them in low-dimensional blocks.
+"""Link vectors whose cosine is high, by comparing all that can be close.
 
-The squared distance of two directions is the sum of their distances in all blocks of a
-rotated space. If the sum is within a budget, at least one block is within its proportional share. So each block is
-joined on its own: a vector goes to the cells of its nearest landmarks in the block, and the vectors of a cell are
-compared there by the block's share. What passes is verified with whole vectors in double precision.
-
-A close pair may in principle have no cell in common. With three cells for each block, all of 2000 random pairs at cosine
-0.9 in 64 dimensions shared one.
+Every vector is at home in the cell of its nearest landmark, and is compared with those at home in every cell where a close
+one can be. That is decided exactly: what is at home in a cell lies on the landmark's side of the plane halfway to any other
+landmark, and a vector too far beyond that plane is close to nothing there. So no pair is lost. Clustered vectors meet few
+cells; vectors spread evenly over many dimensions meet nearly all, and the work grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -21,14 +18,10 @@ from revlens.llm.components import components
 from revlens.llm.vectors import directions, landmarks, parts, usable
 from revlens.llm.work_tables import stored
 
-BLOCKS, CELLS, NEAREST = 4, 512, 3
-#: A cell with more vectors is split, and each pair of its parts is a group of its own.
-PART_ROWS = 2048
-
-
-def rotation(dimensions: int) -> np.ndarray:
-    """A fixed random rotation, which spreads what differs evenly over the blocks."""
-    return np.linalg.qr(np.random.default_rng(7).normal(size=(dimensions, dimensions)))[0]
+CELLS = 1024
+#: About as many vectors are at home in a cell. Hosts and guests of a cell are split into parts of this size, and each pair of
+#: parts is a group of its own.
+PART_ROWS = 8192
 
 
 def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -46,34 +39,32 @@ def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = after
 
 
-def close_pairs(x: np.ndarray, cells: np.ndarray, cell: int, left: np.ndarray, right: np.ndarray, cosine: float):
-    """Row numbers (a, b) of pairs between ``left`` and ``right`` that reach ``cosine`` and belong to this cell.
-
-    A pair belongs to the first cell that both have and in whose block it is within its share, so it is found once."""
-    cuts = np.linspace(0, x.shape[1], BLOCKS + 1).astype(int)
-    share, own = 2 * (1 - cosine) / BLOCKS + 1e-9, cell // CELLS
-    block = x[:, cuts[own] : cuts[own + 1]]
-    norm = (block * block).sum(axis=1)
-    found = []
-    for i in range(0, len(left), 256):
-        some = left[i : i + 256]
-        apart = norm[some][:, None] + norm[right] - 2 * block[some] @ block[right].T
-        a, b = np.nonzero(apart <= share)
-        a, b = some[a], right[b]
+def reachable_cells(x: np.ndarray, marks: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of each direction, and a mask of the cells where it is compared: its home, and those where a direction at
+    ``cosine`` or closer can be at home. Of two cells, one visits the other, so that a pair meets in one cell only."""
+    near = x @ marks.T
+    home = near.argmax(axis=1)
+    cell = np.arange(len(marks))
+    between = np.sqrt(np.maximum(2 - 2 * marks @ marks.T, 0))[home]
+    beyond = near[np.arange(len(x)), home][:, None] - near
+    farthest = np.sqrt(1 - np.clip(cosine - 1e-12, 0, 1) ** 2)
+    visits = (cell < home[:, None]) == ((cell + home[:, None]) % 2 == 1)
+    return home, (cell == home[:, None]) | (visits & (beyond <= farthest * between + 1e-9))
+
+
+def close_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers (a, b) of the pairs of ``x`` and ``y`` that reach ``cosine``. Single precision finds all that may, and
+    double precision decides."""
+    fast, least = y.astype(np.float32).T, cosine - (x.shape[1] + 8) * 2.0**-22
+    found = [(np.zeros(0, int), np.zeros(0, int))]
+    for i in range(0, len(x), 256):
+        a, b = np.nonzero(x[i : i + 256].astype(np.float32) @ fast >= least)
         for j in range(0, len(a), 1 << 16):
-            p, q = a[j : j + (1 << 16)], b[j : j + (1 << 16)]
-            if left is right:
-                p, q = p[p < q], q[p < q]
-            linked = (x[p] * x[q]).sum(axis=1) >= cosine
-            p, q = p[linked], q[linked]
-            away = np.add.reduceat((x[p] - x[q]) ** 2, cuts[:-1], axis=1) if len(p) else np.zeros((0, BLOCKS))
-            away[:, own] = 0
-            first = np.ones(len(p), bool)
-            for c in range(cells.shape[1]):
-                earlier = (cells[p, c] < cell) & (cells[q] == cells[p, c][:, None]).any(axis=1)
-                first &= ~(earlier & (away[np.arange(len(p)), cells[p, c] // CELLS] <= share))
-            found.append((p[first], q[first]))
-    return tuple(np.concatenate(side) if found else np.zeros(0, int) for side in zip(*found, strict=True)) if found else (left[:0], left[:0])
+            p, q = a[j : j + (1 << 16)] + i, b[j : j + (1 << 16)]
+            linked = (x[p] * y[q]).sum(axis=1) >= cosine
+            found.append((p[linked], q[linked]))
+    a, b = zip(*found, strict=True)
+    return np.concatenate(a), np.concatenate(b)
 
 
 def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.9) -> DataFrame:
@@ -86,45 +77,49 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     groups = rows.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     distinct = stored(groups.select(F.col("first").alias("id"), "n", "vector"), "distinct-vectors")
     kind = rows.schema["id"].dataType.simpleString()
-    marks = landmarks(distinct, CELLS, 64)
-    turn = rotation(marks.shape[1])
-    cuts = np.linspace(0, marks.shape[1], BLOCKS + 1).astype(int)
+    marks = landmarks(distinct, CELLS, PART_ROWS)
 
-    @arrow_udf("array<int>")
+    @arrow_udf("struct<home:int,cells:array<int>>")
     def cells_of(column: pa.Array) -> pa.Array:
-        x, anchors, near = directions(column) @ turn, marks @ turn, min(NEAREST, len(marks))
-        out = []
-        for b in range(BLOCKS):
-            own = slice(cuts[b], cuts[b + 1])
-            away = (anchors[:, own] ** 2).sum(axis=1) - 2 * x[:, own] @ anchors[:, own].T
-            out.append(np.sort(np.argpartition(away, near - 1, axis=1)[:, :near], axis=1) + b * CELLS)
-        flat = np.concatenate(out, axis=1).astype(np.int32)
-        return pa.ListArray.from_arrays(np.arange(0, flat.size + 1, flat.shape[1], dtype=np.int32), flat.ravel())
+        homes, cells = [np.zeros(0, int)], [[]]
+        x = directions(column)
+        for i in range(0, len(column), 1024):
+            home, met = reachable_cells(x[i : i + 1024], marks, cosine)
+            homes.append(home)
+            cells.append([np.flatnonzero(row).astype(np.int32) for row in met])
+        lists = pa.array([row for some in cells for row in some], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(homes).astype(np.int32)), lists], ["home", "cells"])
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        side, cell = np.asarray(group["part"]), group["cell"][0].as_py()
-        low, high = group["low"][0].as_py(), group["high"][0].as_py()
-        x = directions(group["vector"]) @ turn
-        cells = np.asarray(group["cells"].combine_chunks().flatten()).reshape(len(x), -1)
-        left = np.flatnonzero(side == low)
-        a, b = close_pairs(x, cells, cell, left, left if low == high else np.flatnonzero(side == high), cosine)
-        n = np.asarray(group["n"])
-        links = np.bincount(a, n[b], len(x)) + np.bincount(b, n[a], len(x))
-        linked = np.flatnonzero(links)
+        guest, home = np.asarray(group["guest"].combine_chunks().cast("int8")) == 1, np.asarray(group["home"])
+        x, n = directions(group["vector"]), np.asarray(group["n"])
+        hosts, guests = np.flatnonzero(~guest), np.flatnonzero(guest)
+        a, b = close_pairs(x[hosts], x[guests], cosine)
+        same = np.asarray(group["id"].combine_chunks().dictionary_encode().indices)
+        apart = same[hosts[a]] != same[guests[b]]
+        a, b = hosts[a[apart]], guests[b[apart]]
+        # Two that are at home here meet twice, each time with the other as the guest.
+        links = np.bincount(a, n[b], len(x)) + np.bincount(b, n[a] * (home[a] != home[b]), len(x))
+        linked = np.union1d(a, b)
         root = smallest_reachable(len(x), a, b)[linked]
         return pa.table({"id": group["id"].take(linked), "near": group["id"].take(root), "links": links[linked].astype(np.int64)})
 
     if not len(marks):
         found = rows.select("id", F.col("id").alias("near"), F.lit(0).cast("long").alias("links"))
     else:
-        placed = stored(distinct.withColumn("cells", cells_of("vector")), "cells")
-        spread = placed.select("*", F.explode("cells").alias("cell"))
-        sizes = stored(spread.groupBy("cell").agg(parts(F.count("*"), PART_ROWS).alias("parts")), "cell-sizes")
-        split = spread.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-        split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        split = split.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
-        found = split.groupBy("cell", "low", "high").applyInArrow(compare, f"id {kind}, near {kind}, links long")
+        placed = stored(distinct.withColumn("place", cells_of("vector")).select("id", "n", "vector", "place.*"), "cells")
+        hosts = placed.select("id", "n", "vector", "home", F.col("home").alias("cell"), F.lit(False).alias("guest"))
+        guests = placed.select("id", "n", "vector", "home", F.explode("cells").alias("cell"), F.lit(True).alias("guest"))
+        count = lambda side, name: side.groupBy("cell").agg(parts(F.count("*"), PART_ROWS).alias(name))
+        sizes = stored(count(hosts, "host_parts").join(count(guests, "guest_parts"), "cell"), "cell-sizes")
+        every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+        own = lambda name: F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
+        columns = ["id", "n", "vector", "home", "guest", "cell"]
+        hosts = hosts.join(sizes, "cell").select(*columns, own("host_parts").alias("host_part"), every("guest_parts").alias("guest_part"))
+        guests = guests.join(sizes, "cell").select(*columns, every("host_parts").alias("host_part"), own("guest_parts").alias("guest_part"))
+        groups = hosts.unionByName(guests).groupBy("cell", "host_part", "guest_part")
+        found = groups.applyInArrow(compare, f"id {kind}, near {kind}, links long")
     found = stored(found, "vector-links")
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     reached = components(found.select(F.col("id").alias("a"), F.col("near").alias("b"))).withColumnRenamed("node", "id")

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+import revlens.llm.similar_vectors as module
 from revlens.llm.similar_vectors import similar_vectors
 from revlens.llm.vector_index import nearest
 
@@ -23,15 +24,35 @@ def drawn(spark):
     return spark.createDataFrame(rows, SCHEMA).repartition(4), x, len(odd)
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark):
-    table, x, odd = drawn(spark)
-    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(table).collect()}
+def of_all_pairs(x):
+    """(links, component) of each row."""
     linked = x @ x.T >= 0.9
     label = np.arange(len(x))
     while (new := np.where(linked, label, len(x)).min(axis=1)).tolist() != label.tolist():
         label = new
-    expected = {i: (int(linked[i].sum()) - 1, int(label[i])) for i in range(len(x))}
-    assert found == expected | {len(x) + i: (0, len(x) + i) for i in range(odd)}
+    return {i: (int(linked[i].sum()) - 1, int(label[i])) for i in range(len(x))}
+
+
+def test_links_and_components_equal_those_of_all_pairs(spark):
+    table, x, odd = drawn(spark)
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(table).collect()}
+    assert found == of_all_pairs(x) | {len(x) + i: (0, len(x) + i) for i in range(odd)}
+
+
+def test_no_pair_is_lost_between_cells(spark, monkeypatch):
+    """Pairs just above the limit, in clusters and few dimensions, over many cells of several parts."""
+    monkeypatch.setattr(module, "PART_ROWS", 100)
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(30, 12)).repeat(40, axis=0) + rng.normal(size=(1200, 12)) * 0.5
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    x = np.concatenate([base, 0.902 * base + np.sqrt(1 - 0.902**2) * aside]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(table).collect()}
+    x = x.astype(float)
+    assert found == of_all_pairs(x / np.linalg.norm(x, axis=1, keepdims=True))
 
 
 def test_nearest_vectors_are_found(spark):
