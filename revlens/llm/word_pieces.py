@@ -3,6 +3,7 @@
 Greedy longest-match-first pieces of a word are found in one pass over its
 characters: a trie of the vocabulary has, for each node, a failure link to
 where matching goes on once the longest pieces are taken off, and the number of pieces that takes.
+A character that no piece begins with at its place counts as its UTF-8 bytes, each of which has a piece.
 """
 
 from __future__ import annotations
@@ -18,16 +19,22 @@ from pyspark.sql.functions import arrow_udf
 
 from revlens.llm.texts import Memo, slices
 
-_NONE = -1
 _BITS = 21  # of a code point
 
 
+def _bytes(letter: int) -> int:
+    """How many bytes a code point has in UTF-8."""
+    return 1 + (letter > 0x7F) + (letter > 0x7FF) + (letter > 0xFFFF)
+
+
 class PieceCounter:
-    """``first`` holds the pieces that may begin a word, ``later`` those that may follow."""
+    """``first`` holds the pieces that may begin a word, ``later`` those that may follow. An empty string in ``first`` is the
+    mark of a word's beginning on its own, a piece that any of the later ones may follow."""
 
     def __init__(self, first: Iterable[str], later: Iterable[str]):
+        first = set(first)
         self.go: dict[int, int] = {}
-        self.fail, self.popped = [_NONE, _NONE], [0, 0]  # 0: before a word, 1: after a piece
+        self.fail, self.popped = [1, 1], [int("" in first), 0]  # 0: before a word, 1: after a piece
         whole: set[int] = set()
         order: list[tuple[int, int, int]] = []  # (depth, parent, node)
         for root, pieces in ((0, first), (1, later)):
@@ -38,37 +45,46 @@ class PieceCounter:
                     if key not in self.go:
                         self.go[key] = len(self.fail)
                         order.append((depth, node, len(self.fail)))
-                        self.fail.append(_NONE)
+                        self.fail.append(1)
                         self.popped.append(0)
                     node = self.go[key]
                 whole.add(node)
         letter = {node: key & (1 << _BITS) - 1 for key, node in self.go.items()}
         for _, parent, node in sorted(order):
             if node in whole:
-                self.fail[node], self.popped[node] = 1, 1
-                continue
-            at, n = self.fail[parent], self.popped[parent]
-            while at != _NONE and (at << _BITS | letter[node]) not in self.go:
-                at, n = self.fail[at], n + self.popped[at]
-            if at != _NONE:
-                self.fail[node], self.popped[node] = self.go[at << _BITS | letter[node]], n
+                self.popped[node] = 1
+            elif parent == 1:
+                self.popped[node] = _bytes(letter[node])
+            else:
+                at, n = self._after(self.fail[parent], letter[node])
+                self.fail[node], self.popped[node] = at, n + self.popped[parent]
+
+    def _after(self, node: int, letter: int) -> tuple[int, int]:
+        """Where matching stands after one more character, and the number of pieces taken off for that."""
+        n = 0
+        while (node << _BITS | letter) not in self.go:
+            if node == 1:
+                return 1, n + _bytes(letter)
+            n += self.popped[node]
+            node = self.fail[node]
+        return self.go[node << _BITS | letter], n
 
     def count(self, word: str) -> int:
-        """The number of pieces; 1, for the unknown piece, if the vocabulary doesn't cover the word."""
+        """The number of pieces."""
         go, fail, popped, node, n = self.go, self.fail, self.popped, 0, 0
         for c in word:
             key = ord(c)
             while (node << _BITS | key) not in go:
+                if node == 1:
+                    n += _bytes(key)
+                    break
                 n += popped[node]
                 node = fail[node]
-                if node == _NONE:
-                    return 1
-            node = go[node << _BITS | key]
+            else:
+                node = go[node << _BITS | key]
         while node != 1:
             n += popped[node]
             node = fail[node]
-            if node == _NONE:
-                return 1
         return n
 
 
