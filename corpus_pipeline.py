@@ -14,13 +14,13 @@ from revlens.llm.work_tables import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told, as they have no letter, and gives those without a language the
-    one found by the others' profiles. Without any labelled document nothing is known, and all stay."""
+    """Drops documents whose language can't be told, as they have no letter, and gives all others the language found by
+    the profiles of the labelled ones, which mends wrong labels. Without any labelled document nothing is known, and all stay."""
     profiles = stored(language.language_profiles(docs), "language-profiles")
     if profiles.isEmpty():
         return docs
     found = docs.withColumn("_found", language.language_of(F.col("text"), profiles)["lang"])
-    return found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    return found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.col("_found")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
