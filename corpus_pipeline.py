@@ -25,12 +25,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group that shares four fifths of its five-word
-    sequences, once if its row is repeated. Documents without words or without an id have no copies and stay."""
-    groups = stored(similar_texts.similar_texts(docs, width=5, percent=80), "text-groups")
-    left = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    again = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    once = left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(again, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    sequences, once if its row is repeated. Documents without words or without an id have no copies and stay.
+    Different texts under one id are different documents."""
+    digest = F.coalesce(F.md5("text"), F.lit(""))
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("a"), F.max(digest).alias("b"))
+    unique = texts.where("a <> b").isEmpty()
+    named = F.col("doc_id") if unique else F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", digest.alias("digest")))
+    rows = docs.withColumn("_row", named)
+    groups = stored(similar_texts.similar_texts(rows, key="_row", width=5, percent=80), "text-groups")
+    left = rows.join(groups.where("_row <> component_id").select("_row").distinct(), "_row", "left_anti")
+    again = stored(groups.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    once = left.join(again, "_row", "left_semi").dropDuplicates(["_row"])
+    return left.join(again, "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
