@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revlens.llm import (
     dialogues,
     language,
+    license_scan,
     mixing,
     packing,
     secret_scan,
@@ -103,3 +104,20 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return vector_index.nearest(table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where phrases that name a license stand, and the licenses found by phrases and by copied notices."""
+    found = license_scan.find_notices(table(spark, data_dir, "documents"))
+    phrases = F.filter("notices", lambda n: n["exact"])
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["first_word"]).cast("long").alias("first_word"),
+        F.array_max(phrases["first_word"]).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.col("notices")["score"]), F.lit(0.0)).alias("score"),
+    )
