@@ -93,20 +93,14 @@ def latest_parsed(responses: DataFrame) -> DataFrame:
     ``requested_at``, then ``request_id``), with ``fetched_at`` its request time.
 
     ``max`` over a struct is combined inside each task first, so a product
-    asked for many times never gathers in one task.
+    asked for many times never gathers in one task. Only the latest
+    response of each product is parsed.
     """
-    parsed = parse_lookup_responses(responses)
-    best = parsed.groupBy("asin").agg(
-        F.max(F.struct("requested_at", "request_id", "product_name", "url", "status")).alias("r")
-    )
-    return best.select(
-        "asin",
-        "r.product_name",
-        "r.url",
-        "r.status",
-        F.col("r.requested_at").alias("fetched_at"),
-        F.col("r.request_id").alias("request_id"),
+    latest = responses.groupBy("asin").agg(
+        F.max(F.struct("requested_at", "request_id", "http_status", "error_kind", "body")).alias("r")
     )
+    parsed = parse_lookup_responses(latest.select("asin", "r.*"))
+    return parsed.select("asin", "product_name", "url", "status", F.col("requested_at").alias("fetched_at"), "request_id")
 
 
 def latest_cached(store: DataFrame) -> DataFrame:
@@ -137,6 +131,12 @@ def merge_lookups(store: DataFrame, responses: DataFrame, with_source: bool = Fa
     return out.select(*cols, "from_responses") if with_source else out.select(*cols)
 
 
+def names_of(products: DataFrame, store: DataFrame, responses: DataFrame) -> DataFrame:
+    """The merged name records of some ``products`` only; nothing else is parsed or merged."""
+    wanted = products.select("asin").distinct()
+    return merge_lookups(store.join(wanted, "asin", "left_semi"), responses.join(wanted, "asin", "left_semi"))
+
+
 def pending_lookups(reviews: DataFrame, store: DataFrame, retry_failed: bool = False) -> DataFrame:
     """Reviewed products that still need a lookup, with their review count so
     the busiest can be looked up first.
@@ -285,6 +285,17 @@ LEFT JOIN {_MERGED} m USING (asin)
 ORDER BY t.review_count DESC, t.asin
 """
 
+TOP_RATED_WITH_NAMES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY t.avg_rating DESC, t.review_count DESC, t.asin) AS INTEGER) AS rank,
+       t.asin, t.review_count, t.avg_rating,
+       coalesce(m.product_name, 'N/A - Detalles no encontrados') AS product_name,
+       coalesce(m.url, 'https://www.amazon.com/dp/' || t.asin) AS url,
+       coalesce(m.status, 'no_details') AS status
+FROM (SELECT * FROM {_TOP_REVIEWED} WHERE review_count >= 10
+      ORDER BY avg_rating DESC, review_count DESC, asin LIMIT 1000) t
+LEFT JOIN {_MERGED} m USING (asin)
+"""
+
 NAMED_LEADERBOARDS_SQL = f"""
 WITH b AS (
   SELECT 'top_reviewed' AS board, CAST(row_number() OVER (ORDER BY review_count DESC, asin) AS INTEGER) AS rank,

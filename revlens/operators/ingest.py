@@ -8,6 +8,8 @@ than silently coerced. Parsing never throws: a bad line is classified.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,11 @@ def _shape(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
-def _type_ok(shape: Column, kind: str, doc: Column, name: str) -> Column:
+# A number that was sent as text.
+NUMBER_TEXT = "^-?[0-9]{1,15}\\z"
+
+
+def _type_ok(shape: Column, kind: str, doc: Column, name: str, number_texts: bool) -> Column:
     """Whether a field whose JSON type is ``shape`` may appear in a valid line."""
     absent = shape.isNull() | (shape == "VOID")
     if kind == "string":
@@ -70,22 +76,26 @@ def _type_ok(shape: Column, kind: str, doc: Column, name: str) -> Column:
         ok = ok & (F.size(F.array_compact(values)) == F.size(values))
     else:
         raise ValueError(kind)
+    if number_texts and kind in ("number", "integer"):
+        ok = ok | ((shape == "STRING") & F.try_variant_get(doc, f"$.{name}", "string").rlike(NUMBER_TEXT))
     return absent | ok
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, number_texts: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Adds ``kind`` (blank, valid or invalid), ``reason`` for invalid lines
-    and the parsed ``doc`` to each landed line.
+    and the parsed ``doc`` to each landed line. ``keep`` names further columns to carry along.
 
     Blank: empty or only ASCII whitespace. One leading U+FEFF is ignored.
     Valid: one JSON object whose known fields, when present and not null,
-    have the declared JSON types; unknown fields are ignored.
+    have the declared JSON types; unknown fields are ignored. With
+    ``number_texts``, whole numbers sent as text count as numbers.
 
     Each step is its own projection over named columns, so every check is
     evaluated once per line rather than repeated inside later expressions.
     """
     value = F.col("value")
     parsed = lines.select(
+        *keep,
         "file_name",
         "line_no",
         "value",
@@ -99,13 +109,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *[_shape(doc, name).alias(f"shape_{name}") for name, _, _ in FIELDS],
     )
     checked = shaped.select(
+        *keep,
         "file_name",
         "line_no",
         "value",
         "blank",
         "doc",
         "is_object",
-        *[_type_ok(F.col(f"shape_{name}"), kind, doc, name).alias(f"ok_{name}") for name, _, kind in FIELDS],
+        *[_type_ok(F.col(f"shape_{name}"), kind, doc, name, number_texts).alias(f"ok_{name}") for name, _, kind in FIELDS],
     )
     bad_field = F.lit(None).cast("string")
     for name, _, _ in reversed(FIELDS):
@@ -116,9 +127,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col("is_object"), F.lit("not a JSON object"))
         .otherwise(bad_field)
     )
-    with_reason = checked.select("file_name", "line_no", "value", "doc", "blank", reason.alias("reason"))
+    with_reason = checked.select(*keep, "file_name", "line_no", "value", "doc", "blank", reason.alias("reason"))
     kind = F.when(F.col("blank"), BLANK).when(F.col("reason").isNull(), VALID).otherwise(INVALID)
-    return with_reason.select("file_name", "line_no", "value", "doc", kind.alias("kind"), "reason")
+    return with_reason.select(*keep, "file_name", "line_no", "value", "doc", kind.alias("kind"), "reason")
 
 
 def typed_fields(doc: Column) -> dict[str, Column]:
@@ -163,6 +174,22 @@ def quarantined_lines(classified: DataFrame, with_reason: bool = False) -> DataF
     return classified.where(F.col("kind") == INVALID).select(*cols)
 
 
+def mended_lines(quarantined: DataFrame, resends: DataFrame) -> DataFrame:
+    """The review rows of quarantined lines that can be read after all.
+
+    A line has its own text first and then those sent again for it, by ``resent_at`` and ``resend_id``. The first that is
+    valid, with whole numbers as text allowed, mends it. Lines without one are left out, and so are texts
+    sent again for other lines."""
+    line = ["file_name", "line_no"]
+    own = quarantined.select(*line, "value", F.lit(None).cast("timestamp").alias("resent_at"), F.lit(None).cast("bigint").alias("resend_id"))
+    again = resends.join(quarantined.select(*line), line, "left_semi").select(*own.columns)
+    turn = ["resent_at", "resend_id"]  # NULL, the line itself, comes first
+    texts = classify_lines(own.union(again), number_texts=True, keep=turn).where(F.col("kind") == VALID)
+    typed = [f.alias(n) for n, f in typed_fields(F.col("doc")).items()]
+    first = texts.select(*line, F.struct(*turn, *typed).alias("r")).groupBy(*line).agg(F.min("r").alias("r"))
+    return first.select(*line, *(f"r.{c}" for c in REVIEW_ROW if c not in line))
+
+
 def file_audit(classified: DataFrame) -> DataFrame:
     """Per landing file: total, valid, invalid and blank lines, and valid lines
     whose text already occurred earlier (earlier in the same file, or in a
@@ -224,15 +251,17 @@ _LINES = r"""
  FROM (SELECT *, regexp_replace(value, '^' || chr(65279), '') AS v FROM review_lines))
 """
 
-INGEST_REVIEW_LINES_SQL = f"""
-SELECT file_name, line_no, json_extract_string(v, '$.asin') AS asin,
+_TYPED = """file_name, line_no, json_extract_string(v, '$.asin') AS asin,
        json_extract_string(v, '$.reviewerID') AS reviewerID,
        CAST(json_extract(v, '$.overall') AS DOUBLE) AS overall,
        CAST(json_extract(v, '$.unixReviewTime') AS BIGINT) AS unixReviewTime,
        CAST(json_extract(v, '$.verified') AS BOOLEAN) AS verified,
        json_extract_string(v, '$.vote') AS vote, json_extract_string(v, '$.reviewText') AS reviewText,
        json_extract_string(v, '$.summary') AS summary,
-       CAST(json_extract(v, '$.helpful') AS BIGINT[]) AS helpful
+       CAST(json_extract(v, '$.helpful') AS BIGINT[]) AS helpful"""
+
+INGEST_REVIEW_LINES_SQL = f"""
+SELECT {_TYPED}
 FROM {_LINES} WHERE kind = 'valid'
 """
 
@@ -249,3 +278,21 @@ SELECT file_name, count(*) AS total_lines, count(*) FILTER (WHERE kind = 'valid'
        coalesce(any_value(r.repeated_lines), 0) AS repeated_lines
 FROM l LEFT JOIN r USING (file_name) GROUP BY file_name
 """
+
+QUARANTINE_REPLAY_SQL = f"""
+WITH fixed AS (
+  SELECT q.file_name, q.line_no, 0 AS turn, NULL AS resent_at, 0 AS resend_id, q.value FROM ({REVIEW_LINES_QUARANTINE_SQL}) q
+  UNION ALL
+  SELECT file_name, line_no, 1, r.resent_at, r.resend_id, r.value
+  FROM line_resends r SEMI JOIN ({REVIEW_LINES_QUARANTINE_SQL}) q USING (file_name, line_no)),
+numbers AS (
+  SELECT * REPLACE (regexp_replace(value, '"(overall|unixReviewTime)"( *: *)"(-?[0-9]{{1,15}})"', '"\\1"\\2\\3', 'g') AS value) FROM fixed),
+valid AS (
+  SELECT n.*, l.v FROM numbers n JOIN (SELECT DISTINCT value, v, kind FROM {_LINES.replace("FROM review_lines", "FROM numbers")}) l USING (value)
+  WHERE kind = 'valid'),
+firsts AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY turn, resent_at, resend_id) = 1)
+SELECT *, 'original' AS run FROM ({INGEST_REVIEW_LINES_SQL})
+UNION ALL
+SELECT {_TYPED}, 'replay' FROM firsts
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import parse_vote
+from revlens.operators.ingest import INGEST_REVIEW_LINES_SQL
 from revlens.operators.prepare import rated_reviews
 from revlens.operators.sqlcheck import RATED, VOTE, rnd
 
@@ -75,6 +76,25 @@ def rating_distribution(reviews: DataFrame, cube: DataFrame | None = None) -> Da
     ).orderBy("overall")
 
 
+def refreshed_scores(reviews: DataFrame) -> DataFrame:
+    """Every product's review count and unrounded mean, how many of its reviews are ``new``, a boolean column, and the mean without those."""
+    new, rating = F.col("new"), F.col("overall")
+    totals = rated_reviews(reviews).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.sum(rating).alias("total"),
+        F.count_if(new).alias("new_reviews"),
+        F.sum(F.when(~new, rating)).alias("old_total"),
+    )
+    old = F.col("review_count") - F.col("new_reviews")
+    return totals.select(
+        "asin",
+        "review_count",
+        (F.col("total") / F.col("review_count")).alias("avg_score"),
+        "new_reviews",
+        F.when(old > 0, F.col("old_total") / old).alias("previous_score"),
+    )
+
+
 def verified_statistics(reviews: DataFrame) -> DataFrame:
     """Count, mean and sample deviation (2 places) per verified flag, NULL included."""
     return (
@@ -220,3 +240,11 @@ SELECT asin,
        count(*) AS review_count
 FROM {RATED} GROUP BY asin
 """
+
+JSON_DELIVERY_SCORES_SQL = f"""
+SELECT asin, count(*) AS review_count, avg(overall) AS avg_score, count(*) FILTER (WHERE new) AS new_reviews,
+       avg(overall) FILTER (WHERE NOT new) AS previous_score
+FROM (SELECT asin, overall, false AS new FROM reviews
+      UNION ALL SELECT asin, overall, true FROM ({INGEST_REVIEW_LINES_SQL}))
+WHERE asin IS NOT NULL AND overall IS NOT NULL GROUP BY asin
+"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from revlens.operators import (
     bias,
     cards,
+    catalog,
     classifier,
+    complaints,
     enrich,
     outliers,
     platforms,
@@ -22,6 +24,8 @@ from revlens.operators import (
     quality,
     rankings,
     ratings,
+    recommend,
+    retention,
     temporal,
     text,
 )
@@ -29,7 +33,7 @@ from revlens.plans import curation
 from revlens.plans import ingest as ingest_plan
 from revlens.plans import publish, refresh
 from revlens.schema import NAME_RECORDS, TABLES
-from revlens.session import fresh_dir
+from revlens.session import fresh_dir, stored
 from revlens.sources.tables import read_table
 from revlens.streaming import aggregates, names, sources
 from revlens.streaming import ingest as stream_ingest
@@ -253,12 +257,18 @@ def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-reviewed ranking with product names."""
-    store, responses = _names_inputs(spark, data_dir)
-    names = enrich.merge_lookups(store, responses)
-    ranked = rankings.top_reviewed(_reviews(spark, data_dir))
+    ranked = stored(rankings.top_reviewed(_reviews(spark, data_dir)), "ranking")
+    names = enrich.names_of(ranked, *_names_inputs(spark, data_dir))
     return enrich.with_product_names(ranked, names, order=[F.desc("review_count"), F.asc("asin")])
 
 
+def top_rated_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated ranking with product names, which are stored as JSON records."""
+    ranked = rankings.top_rated(_reviews(spark, data_dir))
+    order = [F.desc("avg_rating"), F.desc("review_count"), F.asc("asin")]
+    return refresh.publish_named_ranking(ranked, *_names_inputs(spark, data_dir), order, fresh_dir(spark, "name-records"))
+
+
 def named_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five most reviewed and five best rated products, named."""
     store, responses = _names_inputs(spark, data_dir)
@@ -308,6 +318,13 @@ def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir).reviews(spark)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines ingested, then the rejected ones replayed with the texts sent again for them; returns all review rows."""
+    tables = _ingested(spark, data_dir)
+    ingest_plan.replay_quarantine(spark, tables, read_table(spark, data_dir, "line_resends"))
+    return tables.reviews(spark, with_run=True)
+
+
 def review_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines rejected by ingestion, as landed."""
     return _ingested(spark, data_dir).quarantine(spark)
@@ -418,6 +435,32 @@ def product_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.product_monthly_trend(_reviews(spark, data_dir))
 
 
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean product dimension, written as a table with declared types."""
+    return stored(catalog.product_catalog(read_table(spark, data_dir, "product_meta")), "product-catalog")
+
+
+def ratings_by_product_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating by the product's age at review time."""
+    products = catalog.product_catalog(read_table(spark, data_dir, "product_meta"))
+    return catalog.ratings_by_product_age(_reviews(spark, data_dir), products)
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new reviewers write in later years."""
+    return retention.reviewer_retention(_reviews(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every reviewer that they have not reviewed."""
+    return recommend.product_recommendations(_reviews(spark, data_dir))
+
+
+def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main themes of negative reviews and how common each is."""
+    return complaints.complaint_topics(_reviews(spark, data_dir))
+
+
 def sentiment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the text sentiment model does on reviews held out of training."""
     return classifier.model_quality(classifier.sentiment_classifier(_reviews(spark, data_dir)))

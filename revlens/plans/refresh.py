@@ -13,10 +13,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from revlens.operators import enrich
 from revlens.schema import NAME_RECORDS
+from revlens.session import stored
+from revlens.sources.lookups import read_name_records, write_name_records
 from revlens.sources.reports import write_report
 from revlens.sources.store import VersionedStore
 
@@ -36,6 +39,18 @@ def seed_name_store(spark: SparkSession, records: DataFrame, store_root: str) ->
         store.publish(records.select(*NAME_RECORDS.names), 0)
 
 
+def publish_named_ranking(ranked: DataFrame, store: DataFrame, responses: DataFrame, order: list[Column], path: str) -> DataFrame:
+    """Names the products of a ranking, stores their name records as JSON at ``path`` for other services, and returns the ranking with the records
+    read back, and with its ``rank`` by ``order``. Each product must come once."""
+    ranked = stored(ranked, "ranking")
+    names = enrich.with_product_names(ranked, enrich.names_of(ranked, store, responses))
+    write_name_records(names.select(*enrich.RECORD_COLUMNS), path)
+    records = read_name_records(ranked.sparkSession, path).select(*enrich.RECORD_COLUMNS)
+    # A ranking is bounded, so one task can number it.
+    numbered = ranked.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return numbered.join(records, "asin").select("rank", *ranked.columns, *enrich.RECORD_COLUMNS[1:])
+
+
 def refresh_product_names(
     spark: SparkSession,
     reviews: DataFrame,

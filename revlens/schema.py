@@ -34,6 +34,17 @@ REVIEW_LINES = T.StructType(
     ]
 )
 
+# Lines that the feed sent again for landed ones.
+LINE_RESENDS = T.StructType(
+    [
+        T.StructField("resend_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("resent_at", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 PRODUCT_META = T.StructType(
     [
         T.StructField("asin", T.StringType()),
@@ -72,6 +83,7 @@ NAME_RECORDS = T.StructType(
 TABLES = {
     "reviews": REVIEWS,
     "review_lines": REVIEW_LINES,
+    "line_resends": LINE_RESENDS,
     "product_meta": PRODUCT_META,
     "lookup_responses": LOOKUP_RESPONSES,
     "name_cache": NAME_RECORDS,

@@ -10,10 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.operators.rankings import check_limit
 
+# What an empty text in quotes is read as, to tell it from NULL, which has no quotes.
+EMPTY = "\u0001"
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MARKER = "_published"
 MARKER_SCHEMA = T.StructType(
@@ -22,13 +26,14 @@ MARKER_SCHEMA = T.StructType(
 
 
 def _options(writer_or_reader):
-    """Texts come back exactly as they were: blanks at their ends are kept, and quotes are doubled."""
+    """Texts come back exactly as they were: blanks at their ends and line breaks are kept, and quotes are doubled."""
     return writer_or_reader.options(
         header=True,
         timestampFormat=TIMESTAMP_FORMAT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         escape='"',
+        lineSep="\n",
     )
 
 
@@ -59,13 +64,17 @@ def read_report(
     order: Sequence[Column] | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """A stored report with its declared types; leading zeros stay in ids.
+    """A stored report with its declared types. Texts are what they were: leading zeros, line breaks and blanks stay in ids, and
+    empty text differs from NULL.
 
     ``order`` restores the report's row order (file order is not relied
     upon) and ``limit`` keeps the first rows. A missing report is an error.
     """
     check_limit(limit)
-    df = _options(spark.read.schema(schema)).option("mode", "FAILFAST").csv(path)
+    reader = _options(spark.read.schema(schema)).options(mode="FAILFAST", multiLine=True, emptyValue=EMPTY)
+    df = reader.csv(path)
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    df = df.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})
     if order:
         df = df.orderBy(*order)
     return df.limit(limit) if limit is not None else df

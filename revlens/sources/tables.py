@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlens.schema import REVIEWS, TABLES
@@ -20,6 +21,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def path_is_missing(err: Exception) -> bool:
+    """Whether a read failed because nothing was ever written to its path."""
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, value): the lines of JSON files as they are. In a folder split by ``file_name=<name>``, that is the name of
+    each file; otherwise it is its path."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("file_name").cast("string") if "file_name" in lines.columns else F.col("_metadata.file_path")
+    return lines.select(name.alias("file_name"), "value")
+
+
 def read_reviews(
     spark: SparkSession, path: str, format: str = "parquet", schema: StructType | None = REVIEWS
 ) -> DataFrame:

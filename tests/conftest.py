@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ("reviews", "review_lines", "product_meta", "lookup_responses", "name_cache")
+TABLE_NAMES = ("reviews", "review_lines", "line_resends", "product_meta", "lookup_responses", "name_cache")
 
 
 def data_root() -> str:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from revlens.operators import ingest
 from revlens.plans import ingest as ingest_plan
+from revlens.schema import LINE_RESENDS
 from revlens.session import fresh_dir
 from tests.conftest import same_rows
 
@@ -114,3 +117,51 @@ def test_kinds_match_a_plain_python_reading(spark, request, which):
     pdf = pd.read_parquet(f"{data_dir}/review_lines.parquet")
     expected = {(f, int(n)): python_kind(v) for f, n, v in zip(pdf.file_name, pdf.line_no, pdf.value)}
     assert got == expected
+
+
+# Made-up texts sent again for the lines above: (id, file, line, minute, text).
+RESENDS = [
+    (1, "f1", 5, 3, '{"asin": "late"}'),
+    (2, "f1", 5, 2, '{"asin": "first", "overall": "3"}'),
+    (3, "f1", 5, 1, "{broken again"),
+    (4, "f1", 8, 1, '{"verified": "yes"}'),
+    (5, "f1", 10, 5, '{"asin": "b"}'),
+    (6, "f1", 10, 5, '{"asin": "c"}'),
+    (7, "f1", 1, 1, '{"asin": "sound before"}'),
+    (8, "f9", 1, 1, '{"asin": "never landed"}'),
+]
+
+
+def resends(spark, rows):
+    made = [(i, f, n, dt.datetime(2020, 1, 1, 0, minute), v) for i, f, n, minute, v in rows]
+    return spark.createDataFrame(made, LINE_RESENDS)
+
+
+def test_replay_mends_each_line_once(spark, lines):
+    """In one replay, in several by time, and repeated; and after a stop that left half of the rows."""
+    by_time = sorted(RESENDS, key=lambda r: (r[3], r[0]))
+    for batches in ([RESENDS], [RESENDS, RESENDS], [[]] + [[r] for r in by_time]):
+        tables = ingest_plan.ingest_review_lines(spark, lines, fresh_dir(spark, "test-replay"))
+        before = tables.quarantine(spark).count()
+        for batch in batches:
+            ingest_plan.replay_quarantine(spark, tables, resends(spark, batch))
+        rows = {(r["file_name"], r["line_no"]): r for r in tables.reviews(spark, with_run=True).collect()}
+        assert tables.reviews(spark).count() == len(rows)
+        mended = {k: (r["asin"], r["overall"]) for k, r in rows.items() if r["run"] == "replay"}
+        assert mended == {("f1", 5): ("first", 3.0), ("f1", 6): (None, 4.0), ("f1", 7): (None, None), ("f1", 10): ("b", None)}
+        assert rows[("f1", 7)]["unixReviewTime"] == 1538524800
+        assert tables.quarantine(spark).count() == before - len(mended)
+
+    some = spark.read.parquet(tables.mended).where("line_no < 7")
+    stopped = ingest_plan.ingest_review_lines(spark, lines, fresh_dir(spark, "test-replay"))
+    some.write.parquet(stopped.mended)
+    ingest_plan.replay_quarantine(spark, stopped, resends(spark, RESENDS))
+    same_rows(stopped.reviews(spark, with_run=True).collect(), tables.reviews(spark, with_run=True).collect())
+
+
+def test_a_delivery_can_be_repeated(spark, lines):
+    root = fresh_dir(spark, "test-repeat")
+    ingest_plan.ingest_review_lines(spark, lines.where("file_name = 'f1'"), root)
+    tables = ingest_plan.ingest_review_lines(spark, lines, root)
+    tables = ingest_plan.ingest_review_lines(spark, lines, root)
+    assert tables.classified(spark).count() == len(LINES)

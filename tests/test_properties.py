@@ -84,7 +84,7 @@ def vote_by_hand(vote):
     if not m:
         return None
     value = int(m.group(1))
-    return value if -(2**31) <= value < 2**31 else None
+    return value if -(2**63) <= value < 2**63 else None
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))

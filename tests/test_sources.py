@@ -9,6 +9,7 @@ import tempfile
 from revlens.operators import enrich
 from revlens.session import fresh_dir
 from revlens.sources.lookups import name_records_equal, read_name_records, write_name_records
+from revlens.sources.reports import read_report, write_report
 from revlens.sources.store import VersionedStore
 from revlens.sources.tables import read_reviews, read_table
 from tests.conftest import same_rows
@@ -104,3 +105,12 @@ def test_command_line_stream(spark, odd):
         aggregates.product_scores_view(spark, f"{root}/store").collect(),
         rankings.product_scores(read_table(spark, odd, "reviews")).collect(),
     )
+
+
+def test_every_text_comes_back_from_a_stored_report(spark):
+    # Made-up ids with everything that a CSV file can get wrong.
+    ids = ["", None, "\n", "\r", "a\r\nb", '"', ",", " x ", "\\", '\\"', '"\n"', "\u0000", "#x", "null", "0012", "é"]
+    path = fresh_dir(spark, "test-report")
+    write_report(spark.createDataFrame([(x, i, x) for i, x in enumerate(ids)], "asin string, n int, other string"), path)
+    found = read_report(spark, path, "asin string, n int, other string").collect()
+    assert {r["n"]: (r["asin"], r["other"]) for r in found} == {i: (x, x) for i, x in enumerate(ids)}
