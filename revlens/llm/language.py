@@ -45,7 +45,8 @@ def counted(texts: pa.Array, group: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     codes, rows, wide = codes[keep], rows[keep], len(letters)
     every = wide + wide**2 + wide**3
     one = (rows * every + codes)[codes > 0]
-    two = rows[1:] * every + wide + codes[:-1] * wide + codes[1:]
+    own = np.where(codes[1:] > 0, rows[1:], rows[:-1])  # a word end belongs to the letter beside it
+    two = own * every + wide + codes[:-1] * wide + codes[1:]
     three = rows[1:-1] * every + wide + wide**2 + (codes[:-2] * wide + codes[1:-1]) * wide + codes[2:]
     keys = np.concatenate([one, two, three[codes[1:-1] > 0]])
     keys.sort()

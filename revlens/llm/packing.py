@@ -22,12 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from revlens.llm.texts import slices
 from revlens.llm.work_tables import stored
@@ -176,6 +178,9 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", groups
     return placed.select(*plain.drop("_size").columns, "_place.sequence_id", "_place.offset")
 
 
+#: Longer runs of blanks are more than the regular expression below can take; texts with one go to the slower ``tokenizers``.
+LONGEST_BLANKS = 100_000
+
 #: How byte-level vocabularies part a text before merging bytes.
 PARTING = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -220,13 +225,20 @@ def token_pieces(
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = byte_level_encoding(path)
+        model, plain = byte_level_encoding(path), Tokenizer.from_file(path)
+        blanks = regex.compile(rf"\s{{{LONGEST_BLANKS}}}")
+
+        def encoded(own: str) -> np.ndarray:
+            if len(own) >= LONGEST_BLANKS and blanks.search(own):
+                return np.array(plain.encode(own, add_special_tokens=False).ids, np.uint32)
+            return model.encode_to_numpy(own, allowed_special="all")
+
         for batch in batches:
             done = 0
             for part in slices(batch.column(1)):
                 rows, values = [], []
                 for row, own in enumerate(part.to_pylist(), done):
-                    ids = model.encode_to_numpy(own or "", allowed_special="all").astype("<u4").tobytes() + last
+                    ids = encoded(own or "").astype("<u4").tobytes() + last
                     n = len(ids) // 4
                     begins = [0, *range(n % capacity or capacity, n, capacity)]
                     for piece, (a, b) in enumerate(zip(begins, [*begins[1:], n], strict=True)):

@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,10 @@ _HALF = np.uint64(32)
 SKETCH_BITS = 1024
 #: A signature with more documents is split, and each pair of its parts is compared on its own.
 PART_ROWS = 2048
+#: Signatures are counted in so many passes, each over a part of them, as most are unique and would all have to be kept at once.
+PASSES = 4
+#: Up to so many signatures are sent to all tasks, to find the documents that have them without another shuffle of all.
+BROADCAST_ROWS = 1_000_000
 #: Documents of small signatures are compared in groups of about this many.
 GROUP_ROWS = 4096
 
@@ -65,7 +69,7 @@ def shingles(text: bytes, width: int, hashes: Memo) -> np.ndarray:
 
 class Band(NamedTuple):
     """Sizes from ``low`` to ``high`` and their segments. Alike sets have ``spare`` + 1 segments in
-    common, or, with ``lacking``, one that differs by one shingle at most."""
+    common, or, with ``lacking``, as many that differ by one shingle at most."""
 
     low: int
     high: int
@@ -76,23 +80,25 @@ class Band(NamedTuple):
 
 @lru_cache
 def band_from(low: int, percent: int) -> Band:
-    """The band that begins with size ``low``, for similarities of ``percent`` or more."""
+    """The band that begins with size ``low``, for similarities of ``percent`` or more.
+
+    Spare segments let sets pass over those that say nothing, but they make all smaller. The cheapest way is taken, by the signatures of a set and
+    the unlike sets among a hundred thousand that share one by chance."""
     high = max(low, low * 5 // 4)
     differ = 2 * high * (100 - percent) // (100 + percent)
+    if not differ:
+        return Band(low, high, 1, 0, False)
 
-    def chance(shared: float) -> float:
-        return 1e5 * 0.02 ** max(0.0, shared)  # matches among a hundred thousand documents by so many shingles
-
-    def empty(segments: int) -> float:
-        """As many segments as a small set of the band leaves empty, chance included."""
-        usual = segments * math.exp(-low / segments)
-        return usual + 3 * math.sqrt(usual)
+    def cost(band: Band) -> float:
+        each = low / band.segments
+        poor = band.segments * math.exp(-each) * (1 + each * band.lacking)  # segments that may have nothing in common, on average
+        keeps_all = math.erfc((band.spare + 0.5 - poor) / math.sqrt(2 * poor)) / 2
+        chance = 0.02 ** max(0.0, each - band.lacking) + keeps_all * math.exp(-each)
+        return (band.segments + high * band.lacking) * (1 + 1e5 * chance)
 
-    spare = next((n for n in range(low + 1) if n >= empty(differ + 1 + n)), None) if differ else 0
-    whole, pairs = differ + 1 + (spare or 0), (differ + 2) // 2
-    exact = whole * (1 + chance(low / whole)) if spare is not None else math.inf
-    lacking = pairs * (1 + high / pairs) * (1 + chance(low / pairs - 1))
-    return Band(low, high, pairs, 0, True) if differ and lacking < exact else Band(low, high, whole, spare or 0, False)
+    few = (differ + 2) // 2
+    ways = [Band(low, high, differ + 1 + n, n, False) for n in range(differ + 9)] + [Band(low, high, few + n, n, True) for n in range(few + 9)]
+    return min(ways, key=cost)
 
 
 def bands_for(size: int, percent: int) -> list[Band]:
@@ -109,19 +115,21 @@ def bands_for(size: int, percent: int) -> list[Band]:
 def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two alike sets share at least one.
 
-    A segment without shingles says nothing. It is passed over by sets that have no more such segments than the band has to spare: then two
-    alike sets also share one that has some. Sets with more keep all of theirs."""
+    A segment says nothing if it may be empty in both sets: if it has no shingle, or, where one may be lacking, a single one. Sets that have no more such segments than
+    the band has to spare sign nothing empty: then they also share a segment that says something with any alike set. Sets with more sign everything."""
     out = []
     for band in bands_for(len(own), percent) if len(own) else []:
         segment = ((_mixed(own + _ODD) >> _HALF) * np.uint64(band.segments) >> _HALF).astype(np.int64)
         total = np.zeros(band.segments, np.uint64)
         np.add.at(total, segment, own)
-        filled = np.bincount(segment, minlength=band.segments) > 0
+        size = np.bincount(segment, minlength=band.segments)
+        passes = (size <= band.lacking).sum() <= band.spare
         place = np.arange(band.segments, dtype=np.uint64) + np.uint64(band.low << 32)
-        use = filled if (~filled).sum() <= band.spare else np.ones_like(filled)
+        use = size > 0 if passes else np.ones(band.segments, bool)
         out.append(_mixed(_mixed(total[use]) + place[use]))
         if band.lacking:
-            out.append(_mixed(_mixed(total[segment] - own) + place[segment]))
+            use = size[segment] > 1 if passes else np.ones(len(own), bool)
+            out.append(_mixed(_mixed(total[segment[use]] - own[use]) + place[segment[use]]))
     return np.unique(np.concatenate(out)) if out else own
 
 
@@ -263,9 +271,14 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
     copies = stored(sets.drop("signatures", "sketch").join(repeated, same).where("id <> first").select("id", "first"), "copies")
 
     marks = sets.join(copies, "id", "left_anti").select("id", F.explode("signatures").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
-    shared = stored(shared.where("a < b"), "shared")
-    crowd = stored(marks.join(shared.where("n > 2").select("mark", "n"), "mark"), "crowded")
+    shared, crowd = [], []
+    for i in range(PASSES):
+        own = marks.where(F.pmod("mark", F.lit(PASSES)) == i)
+        counted = own.groupBy("mark").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
+        shared.append(stored(counted.where("a < b"), "shared"))
+        many = shared[-1].where("n > 2").select("mark", "n")
+        crowd.append(stored(own.join(F.broadcast(many) if many.count() <= BROADCAST_ROWS else many, "mark"), "crowded"))
+    shared, crowd = reduce(DataFrame.union, shared), reduce(DataFrame.union, crowd)
     place = F.xxhash64("id", "mark")
     first = crowd.groupBy("mark").agg(F.min(place).alias("first"))
     leads = stored(crowd.join(first, "mark").where(place == F.col("first")).select("mark", F.col("id").alias("lead")).distinct(), "leads")

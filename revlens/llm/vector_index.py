@@ -2,7 +2,8 @@
 
 Vectors are listed under their nearest centroids; those near a boundary are
 in several lists. A query finds its closest centroids by walking a graph that links each centroid with its neighbours, and searches
-all lists whose centroid is not much farther away than the closest one. Long lists are split into parts of
+all lists whose centroid is not much farther away than the closest one. The closest list is searched first, and the others then return only
+what is at least as near as the neighbours found there. Long lists are split into parts of
 bounded size that are searched side by side.
 """
 
@@ -82,7 +83,7 @@ def nearest(
     k: int = 5,
     copies: int = 4,
     boundary: float = 1.25,
-    ratio: float = 1.4,
+    ratio: float = 1.25,
 ) -> DataFrame:
     """(query_id, rank, key, score): the ``k`` nearest rows found, by cosine, for each row where ``queries``, a condition
     on the column ``id``, holds.
@@ -123,7 +124,7 @@ def nearest(
         return pa.array(out, pa.list_(pa.int32()))
 
     def search(group: pa.Table) -> pa.Table:
-        asked = np.asarray(group["asked"])
+        asked, least_of = np.asarray(group["asked"]), np.asarray(group["least"])
         ids = np.asarray(group["id"])
         x = directions(group["vector"])
         ask, own = np.flatnonzero(asked), np.flatnonzero(~asked)
@@ -134,6 +135,7 @@ def nearest(
             cosine = x[some] @ x[own].T
             cosine[ids[some][:, None] == ids[own]] = -2
             least = np.partition(cosine, max(0, len(own) - k), axis=1)[:, max(0, len(own) - k)]
+            least = np.maximum(least, least_of[some])
             a, b = np.nonzero(cosine >= np.maximum(least, -1.5)[:, None] - 1e-12)
             score = (x[some[a]] * x[own[b]]).sum(axis=1)  # the same for equal vectors, unlike a product of matrices
             order = np.lexsort((b, -score, a))
@@ -147,14 +149,26 @@ def nearest(
     if not len(points):
         near = rows.select(F.col("id").alias("query_id"), F.col("id").alias("neighbour"), F.lit(0.0).alias("score"))
     else:
-        sought = stored(questions.select("*", F.explode(lists_for("vector")).alias("list")), "searches")
-        shape = listed.groupBy("list").agg(parts(F.count("*"), PART_ROWS).alias("parts"))
-        shape = stored(shape.join(sought.groupBy("list").agg(parts(F.count("*"), PART_ROWS).alias("turns")), "list"), "list-parts")
         one = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
         every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-        base = listed.join(shape, "list").select("id", "vector", "list", F.lit(False).alias("asked"), one("parts").alias("part"), every("turns").alias("turn"))
-        asked = sought.join(shape, "list").select("id", "vector", "list", F.lit(True).alias("asked"), every("parts").alias("part"), one("turns").alias("turn"))
-        near = base.union(asked).groupBy("list", "part", "turn").applyInArrow(search, f"query_id {kind}, neighbour {kind}, score double")
+        columns = ["id", "vector", "list", "least"]
+
+        def searched(sought: DataFrame) -> DataFrame:
+            """What the queries ``sought`` (id, vector, list, least) find in their lists, none farther than ``least``."""
+            shape = listed.groupBy("list").agg(parts(F.count("*"), PART_ROWS).alias("parts"))
+            shape = stored(shape.join(sought.groupBy("list").agg(parts(F.count("*"), PART_ROWS).alias("turns")), "list"), "list-parts")
+            base = listed.withColumn("least", F.lit(-2.0)).join(shape, "list").select(*columns, F.lit(False).alias("asked"), one("parts").alias("part"), every("turns").alias("turn"))
+            asked = sought.join(shape, "list").select(*columns, F.lit(True).alias("asked"), every("parts").alias("part"), one("turns").alias("turn"))
+            found = base.union(asked).groupBy("list", "part", "turn").applyInArrow(search, f"query_id {kind}, neighbour {kind}, score double")
+            return stored(found, "neighbours")
+
+        sought = stored(questions.select("*", F.posexplode(lists_for("vector")).alias("place", "list")), "searches")
+        first = searched(sought.where("place = 0").select("id", "vector", "list", F.lit(-2.0).alias("least")))
+        # The k-th score so far, or none if fewer neighbours were found.
+        own = F.slice(F.sort_array(F.collect_set(F.struct("score", "neighbour")), False), k, 1)["score"]
+        limits = first.groupBy(F.col("query_id").alias("id")).agg(F.coalesce(F.get(own, F.lit(0)), F.lit(-2.0)).alias("least"))
+        rest = sought.where("place > 0").join(limits, "id", "left").withColumn("least", F.coalesce("least", F.lit(-2.0)))
+        near = first.union(searched(stored(rest.select(*columns), "searches")))
     near = near.groupBy("query_id", "neighbour").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("neighbour").alias(key), "score")

@@ -1,6 +1,9 @@
 """Similar texts against exact sets, packing, and the whole corpus pipeline. All texts are made up for the tests."""
 
 import random
+from collections import Counter
+
+import numpy as np
 
 import corpus_pipeline
 import revlens.llm.similar_texts as module
@@ -98,3 +101,23 @@ def test_pipeline_keeps_clean_documents_once_or_more(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     kept = {r["doc_id"] for r in similar_texts(table).where("doc_id = component_id and n_shingles > 0").collect()}
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == kept
+
+
+def test_unlike_sets_share_almost_no_signature():
+    rng = np.random.default_rng(1)
+    for size in (12, 30, 60, 150):
+        shared = Counter()
+        for _ in range(2000):
+            shared.update(module.signatures(np.sort(rng.integers(0, 2**63, size, dtype=np.uint64)), 80).tolist())
+        assert sum(n * (n - 1) // 2 for n in shared.values()) < 0.001 * 2000**2 / 2
+
+
+def test_alike_sets_share_a_signature():
+    rng = np.random.default_rng(2)
+    for _ in range(3000):
+        percent, size = int(rng.choice([80, 90])), int(rng.integers(4, 200))
+        every = rng.integers(0, 2**63, size, dtype=np.uint64)
+        both = -(-percent * size // 100)
+        cut = int(rng.integers(both, size + 1))  # all have the first ones in common, and the rest is dealt to either
+        one, other = np.sort(every[:cut]), np.sort(np.concatenate([every[:both], every[cut:]]))
+        assert len(np.intersect1d(module.signatures(one, percent), module.signatures(other, percent)))
