@@ -36,7 +36,7 @@ def perspectives(
     part has the perspectives of all who speak in the dialogue and begins with the instructions given in earlier parts.
     ``repeated`` is how many code points of ``rendered`` these take: without them, the parts of a perspective in order are
     the whole dialogue. ``messages`` doesn't count them. Messages are ordered by turn, then speaker, then
-    text. A message that was delivered twice counts once. A NULL conversation is left out, a NULL turn comes last in a part
+    text. Where a text has the beginning of a mark, a blank parts it, so that nobody can speak for another. A message that was delivered twice counts once. A NULL conversation is left out, a NULL turn comes last in a part
     of its own, a NULL speaker is called ``unknown`` and a NULL text is empty."""
     columns = [
         F.col(conversation).alias("conversation"),
@@ -44,7 +44,7 @@ def perspectives(
         F.struct(
             F.col(turn).alias("turn"),
             F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"),
-            F.coalesce(F.col(text), F.lit("")).alias("text"),
+            F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"),
         ).alias("message"),
     ]
     given = messages.select(*columns).where(F.col("conversation").isNotNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.work_tables import stored
+from revlens.llm.work_tables import stored, unused
 
 #: Documents of a source are dealt to so many blocks, which are repeated as a
 #: whole; a source meets its budget to about one part in so many.
@@ -85,12 +85,9 @@ def mixed(
     order = Window.partitionBy("_source", "_pass").orderBy(F.xxhash64("_block", "_pass", F.lit(seed)), "_block")
     before = F.sum("tokens").over(order) - F.col("tokens")
     plan = plan.withColumn("_at", F.col("_pass") + before / F.col("_all")).where(F.col("_at") < F.col("_passes"))
-    place = stored(
-        plan.select(
-            F.col("_source").alias("_own"), F.col("_block").alias("_of"), "_pass", (F.col("_at") / F.col("_passes")).alias("_place")
-        ),
-        "mix-plan",
+    own, of = unused(documents, "own"), unused(documents, "of")
+    place = plan.select(
+        F.col("_source").alias(own), F.col("_block").alias(of), F.col("_pass").alias("mix_pass"), (F.col("_at") / F.col("_passes")).alias("mix_place")
     )
-    same = F.col(source).eqNullSafe(F.col("_own")) & (block == F.col("_of"))
-    out = documents.drop("mix_pass", "mix_place").join(place, same)
-    return out.drop("_own", "_of").withColumnsRenamed({"_pass": "mix_pass", "_place": "mix_place"})
+    same = F.col(source).eqNullSafe(F.col(own)) & (block == F.col(of))
+    return documents.drop("mix_pass", "mix_place").join(stored(place, "mix-plan"), same).drop(own, of)

@@ -165,7 +165,7 @@ def parse_record(data: bytes) -> dict:
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
-    """The records of the archives named in column ``archive``, one row each, as ``RECORDS`` says.
+    """The records of the archives named in column ``archive``, one row each, as ``RECORDS`` says. Each archive is read by one task.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for revisits, which carry none. A record that
     breaks its own lengths or digests has its ``problem`` named; an archive that breaks off within a record is an error."""
@@ -196,7 +196,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, kinds)
 
     names = archives.select("archive")
-    return names.repartition(F.col("archive")).mapInArrow(read, RECORDS)
+    return names.repartition(max(1, names.count()), "archive").mapInArrow(read, RECORDS)
 
 
 def with_first_copy(pages: DataFrame, key: str, payload: str) -> DataFrame:
