@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import language, mixing, packing, secret_scan, similar_texts
-from revlens.llm.work_tables import stored
+from revlens.llm.work_tables import stored, unused
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,8 +19,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     profiles = stored(language.language_profiles(docs), "language-profiles")
     if profiles.isEmpty():
         return docs
-    found = docs.withColumn("_found", language.language_of(F.col("text"), profiles)["lang"])
-    return found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.col("_found")).select(docs.columns)
+    own = unused(docs, "found")
+    found = docs.withColumn(own, language.language_of(F.col("text"), profiles)["lang"])
+    return found.where(F.col(own) != language.UNKNOWN).withColumn("lang", F.col(own)).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,18 +32,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("a"), F.max(digest).alias("b"))
     unique = texts.where("a <> b").isEmpty()
     named = F.col("doc_id") if unique else F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", digest.alias("digest")))
-    rows = docs.withColumn("_row", named)
-    groups = stored(similar_texts.similar_texts(rows, key="_row", width=5, percent=80), "text-groups")
-    left = rows.join(groups.where("_row <> component_id").select("_row").distinct(), "_row", "left_anti")
-    again = stored(groups.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
-    once = left.join(again, "_row", "left_semi").dropDuplicates(["_row"])
-    return left.join(again, "_row", "left_anti").unionByName(once).select(docs.columns)
+    row = unused(docs, "row")
+    rows = docs.withColumn(row, named)
+    groups = stored(similar_texts.similar_texts(rows, key=row, width=5, percent=80), "text-groups")
+    left = rows.join(groups.where(F.col(row) != F.col("component_id")).select(row).distinct(), row, "left_anti")
+    again = stored(groups.groupBy(row).count().where("count > 1").select(row), "repeated-rows")
+    once = left.join(again, row, "left_semi").dropDuplicates([row])
+    return left.join(again, row, "left_anti").unionByName(once).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts a mark in place of every credential; all documents stay."""
-    found = secret_scan.find_secrets(docs, findings="_findings")
-    text = secret_scan.redacted(F.col("text"), F.col("_findings"))
+    findings = unused(docs, "findings")
+    found = secret_scan.find_secrets(docs, findings=findings)
+    text = secret_scan.redacted(F.col("text"), F.col(findings))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
