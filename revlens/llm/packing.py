@@ -225,11 +225,12 @@ def token_pieces(
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, plain = byte_level_encoding(path), Tokenizer.from_file(path)
+        model = byte_level_encoding(path)
         blanks = regex.compile(rf"\s{{{LONGEST_BLANKS}}}")
 
         def encoded(own: str) -> np.ndarray:
             if len(own) >= LONGEST_BLANKS and blanks.search(own):
+                plain = Tokenizer.from_file(path)  # not kept, as it takes much memory and few texts need it
                 return np.array(plain.encode(own, add_special_tokens=False).ids, np.uint32)
             return model.encode_to_numpy(own, allowed_special="all")
 
