@@ -18,7 +18,7 @@ import json
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ from revlens.llm.work_tables import stored
 #: More groups waste less by rounding, but the program takes longer.
 GROUPS = 256
 
+NUMBERED = [StructField("_size", IntegerType()), StructField("_task", IntegerType()), StructField("_rank", LongType())]
+
 #: Pieces ``first_rank`` to ``last_rank - 1`` of a length go to as many sequences from ``sequence``, each at ``offset``.
 Run = tuple[int, int, int, int, int]  # (length, first_rank, last_rank, sequence, offset)
 
@@ -135,27 +137,48 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS,
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", groups: int = GROUPS) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``: sequences are filled from offset 0 without gaps.
+#: A function for mapInArrow.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    A length must be from 1 to ``capacity``; rows whose length is NULL or outside have a NULL place. The pieces are stored first, so that their numbers stay the same if an executor is lost."""
-    fits = F.when(F.col(length).between(1, capacity), F.col(length).cast("int"))
-    plain = pieces.drop("sequence_id", "offset", "_size", "_task", "_rank").withColumn("_size", fits)
-    schema = StructType([*plain.schema, StructField("_task", IntegerType()), StructField("_rank", LongType())])
+
+def numbering(length: str, capacity: int) -> Step:
+    """Adds the size of each piece, the task, and the piece's number among those of its size in the task."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            size = np.asarray(batch.column("_size").fill_null(0)).astype(np.int64)
+            size = np.asarray(batch.column(length).cast("int64").fill_null(0))
+            size = np.where((size > 0) & (size <= capacity), size, 0)
             order = np.argsort(size, kind="stable")
             rank = np.empty(len(size), np.int64)
             rank[order] = np.arange(len(size)) - np.searchsorted(size[order], size[order])
             rank += seen[size]
             seen += np.bincount(size, minlength=capacity + 1)
-            columns = [*batch.columns, pa.array(np.full(len(size), task, np.int32)), pa.array(rank)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "_task", "_rank"])
+            columns = [pa.array(size.astype(np.int32), mask=size == 0), pa.array(np.full(len(size), task, np.int32)), pa.array(rank)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "_size", "_task", "_rank"])
+
+    return number
+
+
+def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", groups: int = GROUPS) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``: sequences are filled from offset 0 without gaps.
+
+    A length must be from 1 to ``capacity``; rows whose length is NULL or outside have a NULL place. The pieces are stored first, so that their numbers stay the same if an executor is lost."""
+    plain = pieces.drop("sequence_id", "offset", "_size", "_task", "_rank")
+    schema = StructType([*plain.schema, *NUMBERED])
+    return placed(stored(plain.mapInArrow(numbering(length, capacity), schema), "pieces"), capacity, groups)
+
+
+def pack_texts(documents: DataFrame, capacity: int = 1024, groups: int = GROUPS, **settings) -> DataFrame:
+    """The token pieces of all texts, packed: as :func:`pack` of :func:`token_pieces`, whose ``settings`` it takes, but in one step, with half as many Python workers."""
+    source, cut, schema = piece_cutter(documents, capacity=capacity, **settings)
+    number = numbering("length", capacity)
+    numbered = source.mapInArrow(lambda batches: number(cut(batches)), f"{schema}, _size int, _task int, _rank long")
+    return placed(stored(numbered, "pieces"), capacity, groups)
 
-    numbered = stored(plain.mapInArrow(number, schema), "pieces")
+
+def placed(numbered: DataFrame, capacity: int, groups: int) -> DataFrame:
+    """Numbered pieces with their places instead of their numbers."""
     by_task = stored(numbered.where("_size is not null").groupBy("_size", "_task").agg(F.count("*").alias("n")), "lengths")
     counts = {r["_size"]: r["n"] for r in by_task.groupBy("_size").agg(F.sum("n").alias("n")).collect()}  # one row a length
     runs = np.array(sorted(plan_sequences(counts, capacity, groups)) or np.zeros((0, 5)), np.int64)
@@ -174,8 +197,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", groups
         F.col("_size").alias("_of"), F.col("_task").alias("_in"), (F.sum("n").over(order) - F.col("n")).alias("_before")
     )
     both = numbered.join(before, (F.col("_size") == F.col("_of")) & (F.col("_task") == F.col("_in")), "left")
-    placed = both.withColumn("_place", place("_size", F.col("_rank") + F.col("_before")))
-    return placed.select(*plain.drop("_size").columns, "_place.sequence_id", "_place.offset")
+    own = [c for c in numbered.columns if c not in ("_size", "_task", "_rank")]
+    return both.withColumn("_place", place("_size", F.col("_rank") + F.col("_before"))).select(*own, "_place.sequence_id", "_place.offset")
 
 
 #: Longer runs of blanks are more than the regular expression below can take; texts with one go to the slower ``tokenizers``.
@@ -205,20 +228,10 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PARTING, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_pieces(
-    documents: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
-    tokenizer: str | None = None,
-    end: int = 2,
-    capacity: int = 1024,
-    keep_ids: bool = False,
-) -> DataFrame:
-    """(key, piece, start, length, ids_crc32) of every document's token ids, followed by the id ``end``.
-
-    A document longer than ``capacity`` is cut so that only its first piece may be shorter. A NULL text is
-    empty and makes one piece with ``end`` alone. ``tokenizer`` is the path of a byte-level ``tokenizers`` file, by default the one in the folder
-    TOKENIZER_DIR. ``keep_ids`` adds the ids themselves, as little-endian unsigned 32-bit numbers, in ``ids``."""
+def piece_cutter(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", tokenizer: str | None = None, end: int = 2, capacity: int = 1024, keep_ids: bool = False
+) -> tuple[DataFrame, Step, str]:
+    """The columns to read, the step that makes token pieces of them, and its schema; :func:`token_pieces` says what they are."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     kind = documents.schema[key].dataType.simpleString()
     names = ["piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
@@ -253,4 +266,14 @@ def token_pieces(
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *arrays], [key, *names])
 
     schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
-    return documents.select(F.col(key), F.col(text)).mapInArrow(cut, schema)
+    return documents.select(F.col(key), F.col(text)), cut, schema
+
+
+def token_pieces(documents: DataFrame, **settings) -> DataFrame:
+    """(key, piece, start, length, ids_crc32) of every document's token ids, followed by the id ``end``.
+
+    A document longer than ``capacity`` is cut so that only its first piece may be shorter. A NULL text is
+    empty and makes one piece with ``end`` alone. ``tokenizer`` is the path of a byte-level ``tokenizers`` file, by default the one in the folder
+    TOKENIZER_DIR. ``keep_ids`` adds the ids themselves, as little-endian unsigned 32-bit numbers, in ``ids``."""
+    source, cut, schema = piece_cutter(documents, **settings)
+    return source.mapInArrow(cut, schema)

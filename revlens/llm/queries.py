@@ -87,7 +87,7 @@ def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 1024 tokens."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    return packing.pack(packing.token_pieces(documents))
+    return packing.pack_texts(documents)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
