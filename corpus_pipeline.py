@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids and their places in sequences of 1024."""
-    return packing.pack(packing.token_pieces(docs, keep_ids=True))
+    return packing.pack_texts(docs, keep_ids=True)
 
 
 STAGES = [
