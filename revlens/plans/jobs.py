@@ -34,7 +34,7 @@ from revlens.plans import ingest as ingest_plan
 from revlens.plans import publish, refresh
 from revlens.schema import NAME_RECORDS, TABLES
 from revlens.session import fresh_dir, stored
-from revlens.sources.tables import read_table
+from revlens.sources.tables import read_table, table_path
 from revlens.streaming import aggregates, names, sources
 from revlens.streaming import ingest as stream_ingest
 
@@ -351,7 +351,7 @@ def stored_report_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return sources.stream_files(spark, TABLES[name], data_dir, f"{name}.parquet")
+    return sources.stream_table(spark, TABLES[name], table_path(data_dir, name))
 
 
 def streaming_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,13 @@ class PartitionedStore:
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_versions"
 
-    def latest(self, spark: SparkSession) -> tuple[int, dict[str, str]] | None:
-        """(version, {partition: folder}) of the newest version, or None."""
+    def latest(self, spark: SparkSession, version: int | None = None) -> tuple[int, dict[str, str]] | None:
+        """(version, {partition: folder}) of the newest version, or None. With ``version``, of the newest
+        entry for that one."""
         try:
+            log = spark.read.schema(LOG_SCHEMA).json(self.log)
             rows = (
-                spark.read.schema(LOG_SCHEMA)
-                .json(self.log)
+                (log if version is None else log.where(F.col("version") == version))
                 .orderBy(F.desc("version"), F.desc("published_at"))
                 .limit(1)
                 .collect()
@@ -52,14 +53,16 @@ class PartitionedStore:
             raise
         return (rows[0]["version"], dict(rows[0]["partitions"])) if rows else None
 
-    def read(self, spark: SparkSession, schema: T.StructType, partitions: list[str] | None = None) -> DataFrame:
-        """The newest version (or some of its partitions); empty if none yet.
+    def read(
+        self, spark: SparkSession, schema: T.StructType, partitions: list[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The newest version, or ``version`` (or some of its partitions); empty if none yet.
 
         Folders are read per write run: one partitioned read of each run's
         folder, pruned to the partitions this version takes from it, so the
         files are listed once per run rather than once per partition.
         """
-        latest = self.latest(spark)
+        latest = self.latest(spark, version)
         folders = dict(latest[1]) if latest else {}
         if partitions is not None:
             wanted = set(partitions)
@@ -105,10 +108,11 @@ class PartitionedStore:
         keyed = df.withColumn(PARTITION_COLUMN, partition)
         if touched is None:
             touched = [r[0] for r in keyed.select(PARTITION_COLUMN).distinct().collect()]
-        balanced = keyed.hint("rebalance", PARTITION_COLUMN)
-        if cluster_by:
-            balanced = balanced.sortWithinPartitions(PARTITION_COLUMN, *cluster_by)
-        balanced.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(run)
+        if touched:
+            balanced = keyed.hint("rebalance", PARTITION_COLUMN)
+            if cluster_by:
+                balanced = balanced.sortWithinPartitions(PARTITION_COLUMN, *cluster_by)
+            balanced.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(run)
         folders = dict(base)
         for p in touched:
             folders[p] = f"{run}/{PARTITION_COLUMN}={p}"

@@ -1,6 +1,6 @@
 """Keeping the product-name store current as service responses stream in.
 
-The store is a versioned table that also remembers, per product, which
+The store is a versioned table, split by product into parts, that also remembers, per product, which
 response its record came from. Every micro-batch of responses is merged
 into the version left by the previous batch and published as the next
 version, numbered by the batch. A batch replayed after a crash therefore
@@ -10,18 +10,26 @@ a response never overrides a record that came from a later response.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from revlens.operators import enrich
-from revlens.sources.store import VersionedStore
+from revlens.schema import NAME_RECORDS
+from revlens.sources.partitioned import PartitionedStore
 from revlens.streaming.sources import run_to_end
 
-STORE_DDL = (
-    "asin string, product_name string, url string, status string, fetched_at timestamp, "
-    "from_response boolean, source_requested_at timestamp, source_request_id bigint"
+STORE = StructType(
+    [
+        *NAME_RECORDS.fields,
+        StructField("from_response", BooleanType()),
+        StructField("source_requested_at", TimestampType()),
+        StructField("source_request_id", LongType()),
+    ]
 )
-RECORD = ["asin", "product_name", "url", "status", "fetched_at"]
+#: Into how many parts the store is split.
+PARTS = 32
+RECORD = NAME_RECORDS.names
 
 
 def initial_store(names: DataFrame) -> DataFrame:
@@ -47,24 +55,29 @@ def merge_responses(current: DataFrame, responses: DataFrame) -> DataFrame:
     order = ["from_response", "source_requested_at", "source_request_id", "status", "product_name", "url",
              "fetched_at"]
     best = both.groupBy("asin").agg(F.max(F.struct(*order)).alias("r"))
-    return best.select("asin", *[F.col(f"r.{c}").alias(c) for c in order]).select(
-        *[c.split(" ")[0] for c in STORE_DDL.split(", ")]
-    )
+    return best.select("asin", *[F.col(f"r.{c}").alias(c) for c in order]).select(*STORE.names)
+
+
+def store_part(parts: int) -> Column:
+    """The part of the store that keeps a product."""
+    return F.pmod(F.hash("asin"), F.lit(parts)).cast("string")
 
 
-def merge_batch_into_store(spark: SparkSession, store: VersionedStore, batch: DataFrame, batch_id: int) -> str:
+def merge_batch_into_store(spark: SparkSession, store: PartitionedStore, batch: DataFrame, batch_id: int, parts: int = PARTS) -> None:
     """Merges one micro-batch of responses into the version the previous batch
     left (``batch_id``) and publishes the result as version ``batch_id + 1``.
 
-    A replay of the same batch reads the same version and writes the same
-    contents again, so a crash between publishing and committing the batch
-    changes nothing.
+    Only the parts that keep the batch's products are read and written; the
+    new version takes all others from the one before. A replay of the same
+    batch reads the same version and writes the same contents again, so a
+    crash between publishing and committing the batch changes nothing.
     """
-    before = store.path_of(spark, batch_id)
+    before = store.latest(spark, batch_id)
     if before is None:
         raise RuntimeError(f"version {batch_id} of {store.root} is missing")
-    current = spark.read.schema(STORE_DDL).parquet(before)
-    return store.publish(merge_responses(current, batch), batch_id + 1)
+    touched = [r[0] for r in batch.select(store_part(parts)).distinct().collect()]  # at most ``parts`` rows
+    current = store.read(spark, STORE, partitions=touched, version=batch_id)
+    store.publish_partitions(merge_responses(current, batch), store_part(parts), batch_id + 1, before[1], touched=touched)
 
 
 def run_name_store(
@@ -74,15 +87,17 @@ def run_name_store(
     store_root: str,
     checkpoint: str,
     available_now: bool = True,
+    parts: int = PARTS,
 ):
     """Seeds the store from ``names`` (version 0) on first use, then merges
-    each micro-batch of the ``responses`` stream into it."""
-    store = VersionedStore(store_root)
-    if store.path_of(spark, 0) is None:
-        store.publish(initial_store(names), 0)
+    each micro-batch of the ``responses`` stream into it. Keep one number of
+    ``parts`` for each store; more of them make the rewrites of small batches smaller."""
+    store = PartitionedStore(store_root)
+    if store.latest(spark, 0) is None:
+        store.publish_partitions(initial_store(names), store_part(parts), 0, {})
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch_into_store(spark, store, batch, batch_id)
+        merge_batch_into_store(spark, store, batch, batch_id, parts)
 
     writer = responses.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -94,4 +109,4 @@ def run_name_store(
 
 def name_store_view(spark: SparkSession, store_root: str) -> DataFrame:
     """The current product-name records."""
-    return VersionedStore(store_root).read(spark).select(*RECORD)
+    return PartitionedStore(store_root).read(spark, STORE).select(*RECORD)

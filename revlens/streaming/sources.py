@@ -22,6 +22,12 @@ def stream_files(
     return reader.parquet(source_dir)
 
 
+def stream_table(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """A Parquet table as a stream, whether it is one file or a folder of part files."""
+    # A pattern may match either; a plain path would have to be a folder.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def run_to_end(query) -> None:
     """Waits for an available-now query and re-raises its failure, if any."""
     query.awaitTermination()

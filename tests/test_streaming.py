@@ -9,9 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlens.operators import enrich, rankings, ratings
+from revlens.plans import jobs
 from revlens.plans import ingest as ingest_plan
 from revlens.schema import LOOKUP_RESPONSES, REVIEW_LINES, REVIEWS
 from revlens.session import fresh_dir
+from revlens.sources.partitioned import PartitionedStore
 from revlens.sources.store import VersionedStore
 from revlens.sources.tables import read_table
 from revlens.streaming import aggregates, names, sources
@@ -125,13 +127,28 @@ def test_name_store_stream_equals_merge(spark, odd, area):
     )
 
 
-def test_replayed_name_batch_publishes_the_same_version(spark, odd, area):
+def test_a_batch_writes_only_its_parts_and_can_be_replayed(spark, odd, area):
     responses = read_table(spark, odd, "lookup_responses")
     cache = read_table(spark, odd, "name_cache")
-    store = VersionedStore(f"{area}/store")
-    store.publish(names.initial_store(cache), 0)
-    first = names.merge_batch_into_store(spark, store, responses, 0)
-    again = names.merge_batch_into_store(spark, store, responses, 0)
-    assert first != again
-    same_rows(spark.read.parquet(again).collect(), spark.read.parquet(first).collect())
-    assert store.latest(spark)[0] == 1
+    store, part = PartitionedStore(f"{area}/store"), names.store_part(names.PARTS)
+    store.publish_partitions(names.initial_store(cache), part, 0, {})
+    product = responses.orderBy("asin").first()["asin"]
+    batch = responses.where(F.col("asin") == product)
+    rows = []
+    for _ in range(2):
+        names.merge_batch_into_store(spark, store, batch, 0)
+        rows.append(names.name_store_view(spark, store.root).collect())
+    same_rows(*rows)
+    same_rows(rows[0], enrich.merge_lookups(cache, batch).collect())
+    (_, before), (version, after) = store.latest(spark, 0), store.latest(spark)
+    changed = {p for p in after if after[p] != before.get(p)}
+    assert version == 1 and changed == {batch.select(part).first()[0]}
+
+
+@pytest.mark.parametrize(
+    "job", ["streaming_product_scores", "streaming_rating_distribution", "streaming_daily_activity", "incremental_review_ingest", "streaming_name_cache_upsert"]
+)
+def test_streams_read_tables_of_several_files(spark, odd, area, job):
+    for name in ("reviews", "review_lines", "lookup_responses", "name_cache"):
+        read_table(spark, odd, name).repartition(3).write.parquet(f"{area}/{name}.parquet")
+    same_rows(getattr(jobs, job)(spark, area).collect(), getattr(jobs, job)(spark, odd).collect())
