@@ -19,6 +19,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +209,7 @@ LONGEST_BLANKS = 100_000
 PARTING = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """The vocabulary of a byte-level ``tokenizers`` file, for the faster tiktoken. The ids are the same, as the file
     must number its tokens in the order of its merges; a file that differs is an error."""

@@ -10,17 +10,20 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes, so that a batch
 #: of very long texts doesn't fill a worker's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """``texts`` in order, cut between rows into slices of about ``max_bytes``.
-    A single longer text makes a slice of its own."""
+    A single longer text makes a slice of its own.
+
+    After each slice, Arrow's unused memory is given back: Spark keeps its workers, and those of earlier jobs would hold on to all they ever needed."""
     ends = np.concatenate([[0], np.cumsum(byte_lengths(texts))])
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + max_bytes, "right")) - 1)
         yield texts.slice(first, last - first)
+        pa.default_memory_pool().release_unused()
         first = last
 
 
