@@ -14,7 +14,7 @@ so the hot keys can be picked out exactly:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fact rows above which a key is joined map-side; with 10^12 fact rows at most
@@ -28,14 +28,20 @@ def join_weighted(
     keys: list[str],
     weight: str,
     hot_rows: int = HOT_ROWS,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Inner join of ``facts`` to ``lookup`` (unique on ``keys``).
 
+    ``wanted`` restricts the result to some rows of ``lookup``. Give it here rather than filter ``lookup`` first: then facts with a
+    hot key that isn't wanted are dropped before the shuffle too.
+
     ``weight`` is the lookup column holding each key's fact-row count; it is
     dropped from the result.
     """
     hot = lookup.where(F.col(weight) > hot_rows).drop(weight)
     cold = lookup.where(F.col(weight) <= hot_rows).drop(weight)
-    hot_part = facts.join(F.broadcast(hot), keys)
     cold_facts = facts.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    if wanted is not None:
+        hot, cold = hot.where(wanted), cold.where(wanted)
+    hot_part = facts.join(F.broadcast(hot), keys)
     return hot_part.unionByName(cold_facts.join(cold, keys))

@@ -8,7 +8,7 @@ back to the individual reviews with a skew-aware join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import HOT_ROWS, join_weighted
@@ -27,17 +27,17 @@ def product_means(reviews: DataFrame) -> DataFrame:
     return rated_reviews(reviews).groupBy("asin").agg(F.avg("overall").alias("game_avg_rating"))
 
 
-def _mean_gaps(reviews: DataFrame, threshold: float, means: DataFrame | None = None) -> DataFrame:
-    """Flagged (product, rating) pairs with the unrounded mean and rounded gap."""
+def _mean_gaps(reviews: DataFrame, means: DataFrame | None = None) -> DataFrame:
+    """All (product, rating) pairs with the unrounded mean and rounded gap."""
     means = means if means is not None else product_means(reviews)
     pairs = rating_values(reviews).join(means.select("asin", "game_avg_rating"), "asin")
-    gap = pairs.withColumn("diff_from_avg", F.round(F.col("overall") - F.col("game_avg_rating"), 2))
-    return gap.where(F.abs("diff_from_avg") > threshold)
+    return pairs.withColumn("diff_from_avg", F.round(F.col("overall") - F.col("game_avg_rating"), 2))
 
 
-def _attach(reviews: DataFrame, flagged: DataFrame, hot_rows: int) -> DataFrame:
+def _attach(reviews: DataFrame, pairs: DataFrame, flagged: Column, hot_rows: int) -> DataFrame:
+    """The reviews of the ``flagged`` pairs."""
     facts = rated_reviews(reviews).select("asin", "overall", "reviewerID")
-    return join_weighted(facts, flagged, ["asin", "overall"], "rows", hot_rows)
+    return join_weighted(facts, pairs, ["asin", "overall"], "rows", hot_rows, flagged)
 
 
 def rating_outliers(
@@ -57,7 +57,7 @@ def rating_outliers(
     may carry precomputed per-product means (``asin``, ``game_avg_rating``).
     """
     check_limit(limit)
-    out = _attach(reviews, _mean_gaps(reviews, threshold, means), hot_rows)
+    out = _attach(reviews, _mean_gaps(reviews, means), F.abs("diff_from_avg") > threshold, hot_rows)
     tail = [F.asc("asin"), F.asc_nulls_last("reviewerID"), F.asc("overall")]
     if by == "signed":
         cols = ["asin", "overall", "game_avg_rating", "diff_from_avg", "reviewerID"]
@@ -95,8 +95,7 @@ def zscore_outliers(
     scored = rating_values(reviews).join(stats, "asin").withColumn(
         "z_score", F.abs(F.col("overall") - F.col("product_avg")) / F.col("product_std")
     )
-    flagged = scored.where(F.col("z_score") > z)
-    out = _attach(reviews, flagged, hot_rows)
+    out = _attach(reviews, scored, F.col("z_score") > z, hot_rows)
     return out.select("asin", "reviewerID", "overall", "product_avg", "product_std", "z_score")
 
 

@@ -66,11 +66,9 @@ def rating_distribution(reviews: DataFrame, cube: DataFrame | None = None) -> Da
     """
     if cube is not None:
         counts = cube.groupBy("overall").agg(F.sum("n").alias("count"))
-        total = cube.agg(F.sum("n")).scalar()
     else:
-        r = rated_reviews(reviews)
-        counts = r.groupBy("overall").agg(F.count(F.lit(1)).alias("count"))
-        total = r.agg(F.count(F.lit(1))).scalar()
+        counts = rated_reviews(reviews).groupBy("overall").agg(F.count(F.lit(1)).alias("count"))
+    total = counts.agg(F.sum("count")).scalar()  # of a few rows, which Spark reuses
     return counts.select(
         "overall", "count", F.round(F.col("count") / total * 100, 2).alias("percentage")
     ).orderBy("overall")

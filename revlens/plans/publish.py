@@ -216,6 +216,8 @@ def publish_report_set(
     calendar = temporal.calendar_cube(prepared).persist(level)
     shared = Shared(summary, words, reviewers, calendar)
     try:
+        prepared.count()  # one scan fills the cache; reports that start at once would each read the input
+
         def one(rep: Report) -> tuple[str, int]:
             path = f"{run_root}/{rep.name}"
             return rep.name, _write_counted(rep.build(prepared, shared), path, rep.bounded)
