@@ -76,3 +76,24 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_vectors(empty).collect() == []
     assert nearest(empty, F.col("id") % 20 == 0).collect() == []
+
+
+def test_blocks_leave_few_pairs_and_lose_none():
+    """Each pair above the limit is a candidate of exactly one block, whatever rows it is met with; few others are."""
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(1500, 50))
+    x[1000:] = x[:500] + rng.normal(size=(500, 50)) * 0.45  # around the limit
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    blocks = module.Blocks(50, 0.9)
+    assert blocks.count == 4
+    turned = blocks.rotated(x)
+    assert np.allclose(turned.reshape(1500, -1) @ turned.reshape(1500, -1).T, x @ x.T)
+    met = np.zeros((1500, 1500), int)
+    for block in range(blocks.count):
+        for i, j in ((0, 700), (700, 1500)):
+            for a, b in blocks.candidates(blocks.rotated(x[i:j]), turned, block):
+                met[a + i, b] += 1
+    linked = x @ x.T >= 0.9
+    assert 100 < np.triu(linked, 1).sum() < 500
+    assert met.max() == 1 and met[linked].all() and (met == met.T).all()
+    assert met.sum() - linked.sum() < 0.002 * met.size
