@@ -103,15 +103,17 @@ class Blocks:
         a, b = np.hstack([a, squares(a), ones(a)]), np.hstack([-2 * b, ones(b), squares(b)]).T
         most = np.float32(self.share + (self.width + 8) * 2.0**-21)
         x, y = x[:, : block + 1], y[:, : block + 1]
-        for i in range(0, len(a), 256):
-            near = np.flatnonzero(a[i : i + 256] @ b <= most)
-            for j in range(0, len(near), 1 << 14):
-                p, q = np.divmod(near[j : j + (1 << 14)], len(y))
-                p += i
+        tiles = [(i, j) for i in range(0, a.shape[0], 256) for j in range(0, b.shape[1], 2048)]  # small enough for the cache
+        for i, j in tiles:
+            tile = a[i : i + 256] @ b[:, j : j + 2048] <= most
+            near = np.flatnonzero(tile)
+            for k in range(0, len(near), 1 << 14):
+                p, q = np.divmod(near[k : k + (1 << 14)], tile.shape[1])
+                p, q = p + i, q + j
                 apart = (x[p] - y[q]) ** 2
                 total = apart[:, :, 0].copy()
-                for k in range(1, self.width):  # one by one, so that a pair has the same sums wherever it is met
-                    total += apart[:, :, k]
+                for c in range(1, self.width):  # one by one, so that a pair has the same sums wherever it is met
+                    total += apart[:, :, c]
                 within = total <= self.share
                 first = within[:, block] & ~within[:, :block].any(axis=1)
                 yield p[first], q[first]
