@@ -228,6 +228,17 @@ class Automaton:
                 break
         return best
 
+    def accepting(self, data: bytes, state: int = 0) -> tuple[list[int], list[int]]:
+        """Behind which bytes of ``data`` a match ends, when it is read from ``state``, and the states there."""
+        table, classes, *_ = self._lists()
+        first, at, states = self.first_accepting, [], []
+        for i, kind in enumerate(data.translate(self.byte_class.tobytes()), 1):
+            state = table[state * classes + kind]
+            if state >= first:
+                at.append(i)
+                states.append(state)
+        return at, states
+
     def _lists(self):
         if not hasattr(self, "_table"):
             self._table, self._kinds = self.table.tolist(), self.byte_class.tolist()

@@ -3,7 +3,8 @@
 The rules are compiled together into a single minimal transition table, and
 every byte of a text is read once for all of them. Texts are cut after bytes
 that bring every state back to the start (such as line ends), and the cuts
-of a batch advance side by side as NumPy vectors. Where a match ends, a
+of a batch advance side by side as NumPy vectors, until few long ones are left,
+which go on one by one. Where a match ends, a
 backward automaton of its rule gives the start and a forward one the longest end.
 """
 
@@ -52,6 +53,8 @@ class Scanner:
 
     #: Cuts are at least this long where a text allows it.
     CUT = 256
+    #: So few cuts are faster one by one than side by side.
+    FEW = 64
 
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
@@ -77,6 +80,12 @@ class Scanner:
         state = np.zeros(len(begin), np.int32)
         at, found = [], []
         for i, n in enumerate(left):
+            if n <= self.FEW:
+                for k in range(n):
+                    hit, states = every.accepting(data[begin[k] + i : begin[k] + length[k]].tobytes(), int(state[k]))
+                    at.append(np.array(hit, np.int64) + begin[k] + i)
+                    found.append(every.accepts[np.array(states, np.int64)])
+                break
             s = every.table[state[:n] * wide + kinds[begin[:n] + i]]
             state[:n] = s
             hit = np.flatnonzero(s >= every.first_accepting)

@@ -1,6 +1,7 @@
 """The secret scan against plain regular expressions. All credentials here are made up for the tests."""
 
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -16,7 +17,8 @@ PLAIN = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
-SCANNER = Scanner(RULES)
+SCANNER, BESIDE = Scanner(RULES), Scanner(RULES)
+BESIDE.FEW = 0
 
 
 def plainly(text):
@@ -65,6 +67,19 @@ def test_long_texts_and_cuts():
     assert scanned([long, None, "", long]) == [plainly(long), [], [], plainly(long)]
 
 
+def test_a_long_text_without_line_ends_takes_little_time():
+    words = "some words without an end " * 40_000 + "token = abcdefgh1234 " + "deadbeef" * 8 + " more" * 1000
+    begun = time.process_time()
+    assert scanned([words, "x"]) == [plainly(words), []]
+    assert time.process_time() - begun < 3  # a step in NumPy for every byte takes several times as long
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.lists(PARTS, max_size=25).map("".join), max_size=6))
+def test_cuts_side_by_side_and_one_by_one_find_the_same(texts):
+    assert scanned(texts, BESIDE) == scanned(texts)
+
+
 def test_more_rules():
     text = "x ghp_" + "a1B2" * 9 + " y\n-----BEGIN RSA PRIVATE KEY-----"
     assert [f[0] for f in scanned([text])[0]] == ["prefixed", "private_key"]
