@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from revlens.llm.texts import slices
+from revlens.llm.texts import give_back, slices, tidied
 
 UNKNOWN = "und"
 #: N-grams have up to three letters; a word end counts as one.
@@ -95,7 +95,8 @@ def language_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
     known = labelled.select(F.col(text), F.col(lang)).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    totals = known.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    totals = known.mapInArrow(lambda batches: tidied(count(batches)), "lang string, gram string, n long")
+    totals = totals.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     return totals.withColumn("place", place - 1).where(F.col("place") < length).select("lang", "gram", "place")
 
@@ -132,6 +133,16 @@ class Profiles:
         close = 1 - apart[best, np.arange(len(texts))] / np.maximum(1, used * self.length)
         return [self.langs[b] if u else UNKNOWN for b, u in zip(best, used, strict=True)], np.where(used > 0, close, 0.0)
 
+    def closest(self, texts: pa.Array) -> pa.Array:
+        """(lang, score) of each text, found in slices."""
+        langs, scores = [], [np.zeros(0)]
+        for part in slices(texts, COUNT_BYTES):
+            lang, score = self.compare(part) if self.langs else ([UNKNOWN] * len(part), np.zeros(len(part)))
+            langs += lang
+            scores.append(score)
+        columns = [pa.array(langs, pa.string()), pa.array(np.concatenate(scores), pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang", "score"])
+
 
 def language_of(text: Column | str, profiles: DataFrame, length: int = 400) -> Column:
     """(lang, score) of a text: the language whose profile is closest (the first
@@ -144,12 +155,8 @@ def language_of(text: Column | str, profiles: DataFrame, length: int = 400) -> C
 
     @arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        langs, scores = [], []
-        for part in slices(texts, COUNT_BYTES):
-            lang, score = model.compare(part) if model.langs else ([UNKNOWN] * len(part), np.zeros(len(part)))
-            langs += lang
-            scores.append(score)
-        score = np.concatenate(scores) if scores else np.zeros(0)
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
+        found = model.closest(texts)
+        give_back()
+        return found
 
     return identify(text)

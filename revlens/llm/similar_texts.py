@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from revlens.llm.components import components
-from revlens.llm.texts import Memo, slices
+from revlens.llm.texts import Memo, slices, tidied
 from revlens.llm.work_tables import stored
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -181,7 +181,7 @@ def shingle_sets(documents: DataFrame, key: str, text: str, width: int, percent:
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_high", "set_low", "sketch", "signatures"])
 
     schema = f"id {kind}, n_shingles long, set_high long, set_low long, sketch binary, signatures array<long>"
-    return documents.select(F.col(key), F.col(text)).mapInArrow(describe, schema)
+    return documents.select(F.col(key), F.col(text)).mapInArrow(lambda batches: tidied(describe(batches)), schema)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +28,21 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         first = last
 
 
+def give_back() -> None:
+    """Returns the memory that this process no longer uses to the system, as far as the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches``, and when the last is done and all it took is free, its memory is given back. Spark's workers wait for
+    further tasks while the executor needs the memory for other work."""
+    yield from batches
+    give_back()
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """UTF-8 length of every text; 0 for NULL."""
     return np.asarray(pc.fill_null(pc.binary_length(texts), 0))
@@ -42,7 +58,7 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Memo(dict):
     """Remembers what ``make`` returned for a word, for at most ``size`` words at a time."""
 
-    def __init__(self, make: Callable, size: int = 300_000):
+    def __init__(self, make: Callable, size: int = 100_000):
         super().__init__()
         self.make, self.size = make, size
 
