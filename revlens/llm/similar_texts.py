@@ -42,6 +42,8 @@ PASSES = 4
 BROADCAST_ROWS = 1_000_000
 #: Documents of small signatures are compared in groups of about this many.
 GROUP_ROWS = 4096
+#: Pairs of texts are compared in tasks of about this many, as Spark hands a task's texts over in large batches, which would fill its memory.
+TEXT_PAIRS = 1000
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -145,11 +147,10 @@ def folded(bits: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, size // 8), axis=0)
 
 
-def sketches_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """All sketches with the fewest parts, as rows."""
-    least = SKETCH_BITS // 8
-    same = [x if len(x) == least else folded(x, least).tobytes() for x in column.to_pylist()]
-    return np.frombuffer(b"".join(same), np.uint64).reshape(len(column), least // 8)
+def as_rows(sketches: list[bytes], size: int = SKETCH_BITS // 8) -> np.ndarray:
+    """All sketches as rows of ``size`` bytes of parts, the fewest unless given."""
+    same = [x if len(x) == size else folded(x, size).tobytes() for x in sketches]
+    return np.frombuffer(b"".join(same), np.uint64).reshape(len(same), size // 8)
 
 
 def may_be_alike(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -157,6 +158,17 @@ def may_be_alike(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int)
     return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) * (100 + percent) <= sizes * (100 - percent)
 
 
+def near(a: list[bytes], b: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The same by whole sketches, with all the parts that both have."""
+    least = np.array([min(len(x), len(y)) for x, y in zip(a, b, strict=True)], np.int64)
+    passed = np.zeros(len(least), bool)
+    for size in np.unique(least).tolist():
+        rows = np.flatnonzero(least == size)
+        one, other = (as_rows([side[i] for i in rows], size) for side in (a, b))
+        passed[rows] = may_be_alike(one, other, sizes[rows], percent)
+    return passed
+
+
 def shingle_sets(documents: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """(id, n_shingles, set_high, set_low, sketch, signatures); the two hashes are equal for equal sets only."""
     kind = documents.schema[key].dataType.simpleString()
@@ -188,35 +200,33 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, pe
     """The pairs (a, b) whose texts (id, text) are alike: by their sketches, then by their exact sets."""
 
     @arrow_udf("boolean")
-    def near(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
-        sizes = np.asarray(sizes)
-        passed = may_be_alike(sketches_of(a), sketches_of(b), sizes, percent)
-        for i in np.flatnonzero(passed):
-            one, other = a[i].as_py(), b[i].as_py()
-            if (least := min(len(one), len(other))) > SKETCH_BITS // 8:
-                passed[i] = may_be_alike(folded(one, least)[None], folded(other, least)[None], sizes[i : i + 1], percent)[0]
-        return pa.array(passed)
+    def close_by(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array(near(a.to_pylist(), b.to_pylist(), np.asarray(sizes), percent))
 
-    @arrow_udf("boolean")
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        hashes, out = Memo(word_hash), []
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Memo(word_hash)
         sets = Memo(lambda text: shingles(text, width, hashes), 50)
-        for x, y in zip(a.cast(pa.binary()), b.cast(pa.binary()), strict=True):
-            one, other = sets[x.as_py()], sets[y.as_py()]
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            out.append(100 * both >= percent * (len(one) + len(other) - both))
-        return pa.array(out, pa.bool_())
+        for batch in batches:
+            passed = []
+            for x, y in zip(batch.column(2).cast(pa.binary()), batch.column(3).cast(pa.binary()), strict=True):
+                one, other = sets[x.as_py()], sets[y.as_py()]
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                passed.append(100 * both >= percent * (len(one) + len(other) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     def of(table: DataFrame, end: str) -> DataFrame:
         return table.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in table.columns if c != "id"))
 
     sizes = sets.where("n_shingles > 0").select("id", "n_shingles", "sketch")
     close = pairs.join(of(sizes, "a"), "a").join(of(sizes, "b"), "b")
-    close = close.where(near("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
+    close = close.where(close_by("sketch_a", "sketch_b", F.col("n_shingles_a") + F.col("n_shingles_b")))
     close = stored(close.select("a", "b").distinct(), "close-pairs")
     named = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
     needed = stored(texts.join(named, "id").where("text is not null"), "close-texts")
-    return close.join(of(needed, "a"), "a").join(of(needed, "b"), "b").where(alike("text_a", "text_b")).select("a", "b")
+    both = close.join(of(needed, "a"), "a").join(of(needed, "b"), "b").select("a", "b", "text_a", "text_b")
+    kind = texts.schema["id"].dataType.simpleString()
+    dealt = both.repartition(close.count() // TEXT_PAIRS + 1, "a", "b")
+    return dealt.mapInArrow(lambda batches: tidied(alike(batches)), f"a {kind}, b {kind}")
 
 
 def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
@@ -229,7 +239,8 @@ def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
         group = group.sort_by("mark").combine_chunks()
         mark, part, size = (np.asarray(group[c]) for c in ("mark", "part", "n_shingles"))
         component = np.asarray(group["component"].combine_chunks().dictionary_encode().indices)
-        bits, within = sketches_of(group["sketch"]), group["low"][0] == group["high"][0]
+        whole = group["sketch"].to_pylist()
+        bits, within = as_rows(whole), group["low"][0] == group["high"][0]
         a, found = np.arange(len(mark)), [(np.zeros(0, np.int64),) * 2]
         for away in range(1, len(mark)):  # each row with the one so far behind it, as long as a mark has so many
             a = a[a + away < len(mark)]
@@ -238,6 +249,7 @@ def pairs_apart(members: DataFrame, percent: int) -> DataFrame:
                 break
             p = a[(component[a] != component[a + away]) & (within | (part[a] != part[a + away]))]
             p = p[may_be_alike(bits[p], bits[p + away], size[p] + size[p + away], percent)]
+            p = p[near([whole[i] for i in p], [whole[i + away] for i in p], size[p] + size[p + away], percent)]
             found.append((p, p + away))
         one, other = (np.concatenate(side) for side in zip(*found, strict=True))
         return pa.table({"a": group["id"].take(pa.array(one)), "b": group["id"].take(pa.array(other))})
@@ -260,8 +272,8 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
     Rows without a key are left out; rows that repeat a key count as that document, once for each row. Equal sets are
     joined first, and only one of them is compared.
 
-    Documents that share a signature are first compared with one among them, which is another for each signature. That joins most of a
-    large group of near copies. Where it leaves documents of a signature in different components, all pairs between those components
+    Documents that share a signature are first compared with one among them, the first in an order drawn once for all signatures. So the
+    signatures of a large group name few pairs, and these join most near copies. Where that leaves documents of a signature in different components, all pairs between those components
     are compared too, so no link is lost."""
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col(key).isNotNull())
     sets = stored(shingle_sets(rows, "id", "text", width, percent), "sets")
@@ -279,7 +291,7 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
         many = shared[-1].where("n > 2").select("mark", "n")
         crowd.append(stored(own.join(F.broadcast(many) if many.count() <= BROADCAST_ROWS else many, "mark"), "crowded"))
     shared, crowd = reduce(DataFrame.union, shared), reduce(DataFrame.union, crowd)
-    place = F.xxhash64("id", "mark")
+    place = F.xxhash64("id")
     first = crowd.groupBy("mark").agg(F.min(place).alias("first"))
     leads = stored(crowd.join(first, "mark").where(place == F.col("first")).select("mark", F.col("id").alias("lead")).distinct(), "leads")
     led = crowd.join(leads, "mark").where("id <> lead")

@@ -66,6 +66,27 @@ def test_links_within_a_dense_group_of_near_copies(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in similar_texts(table, width=3, percent=90).collect()} == dict(enumerate(label))
 
 
+def test_compared_pairs_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    compared = []
+    verified = module.verified
+    monkeypatch.setattr(module, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(400):
+        own = list(base)
+        for _ in range(2):
+            own[rng.randrange(300)] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(own))
+    counts = []
+    for n in (100, 400):
+        compared.clear()
+        table = spark.createDataFrame(list(enumerate(texts[:n])), "doc_id long, text string")
+        assert {r["component_id"] for r in similar_texts(table).collect()} == {0}
+        counts.append(sum(compared))
+    assert counts[1] < 6 * counts[0], counts
+
+
 def best_fit(lengths, capacity):
     """How many sequences plain best-fit by falling length needs."""
     free = []
